@@ -75,6 +75,8 @@ def json_string_literal(value: Column) -> Column:
 
 def decode_json_string_literal(text: Column) -> Column:
     """Decode a JSON string literal; null unless the text is exactly one string literal."""
-    is_literal = F.regexp_like(text, F.lit(r'\A"(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*"\z'))
+    # Possessive quantifiers keep the regex engine from recursing per character.
+    is_literal = F.regexp_like(
+        text, F.lit(r'\A"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"\z'))
     decoded = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
     return F.when(is_literal, F.try_element_at(decoded, F.lit(1)))
