@@ -6,27 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.jsonlog import LOG_FIELDS, field_status, parse_log_fields, quarantine_reason
+from loglens.operators.dedupe import first_arrival
 from loglens.operators.reports import utc_day
 
 
 def dedupe_log_rows(log: DataFrame) -> DataFrame:
     """One row per distinct ``log_id``; ``ingested_at`` is the earliest of its copies.
 
-    Copies agree on ``ts``, ``payload`` and ``shipper``, so any copy's values
-    serve. The aggregate runs partially before the shuffle on ``log_id``.
+    The earliest copy is kept, which carries the earliest ``ingested_at``.
     """
-    return log.groupBy("log_id").agg(
-        F.any_value("ts").alias("ts"),
-        F.any_value("payload").alias("payload"),
-        F.any_value("shipper").alias("shipper"),
-        F.min("ingested_at").alias("ingested_at"),
-    )
+    return first_arrival(log.select("log_id", "ts", "payload", "shipper", "ingested_at"))
 
 
 def distinct_parsed(log: DataFrame, keep=("ts",)) -> DataFrame:
     """Parsed fields of each distinct ``log_id``; copies share their payload."""
     cols = ["log_id", *keep]
-    return parse_log_fields(log.select(*cols, "payload"), keep=cols).distinct()
+    arrival = [] if "ingested_at" in cols else ["ingested_at"]
+    parsed = parse_log_fields(log.select(*cols, *arrival, "payload"), keep=[*cols, *arrival])
+    return first_arrival(parsed).drop(*arrival)
 
 
 def tag_bad_records(log: DataFrame) -> DataFrame:
@@ -44,9 +41,9 @@ def quarantine_split(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     not JSON objects; every distinct ``log_id`` lands in exactly one side.
     Records that are objects, even ``{}``, are well formed.
     """
-    parsed = parse_log_fields(log.select("log_id", "ts", "payload"),
-                              keep=["log_id", "ts", "payload"]).distinct()
-    good = parsed.where(~F.col("malformed")).drop("payload", "malformed")
+    parsed = first_arrival(parse_log_fields(log.select("log_id", "ts", "ingested_at", "payload"),
+                                            keep=["log_id", "ts", "ingested_at", "payload"]))
+    good = parsed.where(~F.col("malformed")).drop("payload", "malformed", "ingested_at")
     bad = parsed.where(F.col("malformed")).select(
         "log_id", "ts", "payload", quarantine_reason(F.col("payload")).alias("reason"))
     return good, bad

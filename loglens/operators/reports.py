@@ -13,7 +13,8 @@ A *hit* is one distinct ``log_id`` (shippers replay events, and copies share
   dotted ``q=`` term; every other hit counts under ``NULL``.
 
 Plan shape: parse and derive the five keys in the scan stage, drop replays
-with one shuffle on ``log_id`` (carrying only the keys, not the payload), then
+with one shuffle on ``log_id`` (carrying only the keys and the arrival time,
+not the payload; see :mod:`loglens.operators.dedupe`), then
 unpivot and count with a partial aggregate before the second shuffle, so a
 hot key such as one busy client IP is combined where it is read.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loglens.functions.jsonlog import parse_log_fields
+from loglens.operators.dedupe import first_arrival
 from loglens.functions.text import (
     MALFORMED_KEY,
     MISSING_KEY,
@@ -82,11 +84,11 @@ def keyed_hits(log: DataFrame, keep: Sequence[str] = (),
     ``with_malformed`` also keeps the ``malformed`` flag.
     """
     cols = ["log_id", *keep]
-    parsed = parse_log_fields(log.select(*cols, "payload"), keep=cols)
-    carried = [*cols, "malformed"] if with_malformed else cols
-    # Copies of a log_id share ts and payload, so their derived rows are
-    # equal and a hash distinct over the small derived row drops replays.
-    return with_report_keys(parsed, carried, dimensions).distinct()
+    arrival = [] if "ingested_at" in cols else ["ingested_at"]
+    parsed = parse_log_fields(log.select(*cols, *arrival, "payload"), keep=[*cols, *arrival])
+    carried = [*cols, *arrival, "malformed"] if with_malformed else [*cols, *arrival]
+    keyed = with_report_keys(parsed, carried, dimensions)
+    return first_arrival(keyed).drop(*arrival)
 
 
 def unpivot_keys(keyed: DataFrame, group: Sequence[str] = (),
@@ -158,8 +160,10 @@ def count_by_key(log: DataFrame, field: str = "response") -> DataFrame:
     Malformed records are not counted; records lacking the field count under
     a null key. Values are not cleaned.
     """
-    parsed = parse_log_fields(log.select("log_id", "payload"), fields=[field], keep=["log_id"])
-    hits = parsed.select("log_id", F.col(field).alias("field_value"), "malformed").distinct()
+    parsed = parse_log_fields(log.select("log_id", "ingested_at", "payload"), fields=[field],
+                              keep=["log_id", "ingested_at"])
+    hits = first_arrival(parsed.select("log_id", "ingested_at", F.col(field).alias("field_value"),
+                                       "malformed"))
     return (
         hits.groupBy("field_value")
         .agg(F.count_if(~F.col("malformed")).alias("counter"))

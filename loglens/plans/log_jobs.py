@@ -22,6 +22,7 @@ from loglens.functions.text import (
 from loglens.functions.timewindow import filter_time_window as window_filter
 from loglens.functions.timewindow import parse_window
 from loglens.operators import estimates, quality, reports
+from loglens.operators.dedupe import first_arrival
 from loglens.plans import defaults as D
 from loglens.session import new_output_area, output_path
 from loglens.sinks.tables import create_partitioned_table, replace_partitions
@@ -63,8 +64,9 @@ def dedupe_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _distinct_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = access_log(spark, tables_dir).select("log_id", "payload")
-    return parse_log_fields(log, fields=["referrer"], keep=["log_id"]).distinct()
+    log = access_log(spark, tables_dir).select("log_id", "ingested_at", "payload")
+    parsed = parse_log_fields(log, fields=["referrer"], keep=["log_id", "ingested_at"])
+    return first_arrival(parsed).drop("ingested_at")
 
 
 def unquote_referrer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,9 +96,9 @@ def extract_search_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_report_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client IP, request and agent of each distinct record, cleaned as report keys."""
-    log = access_log(spark, tables_dir).select("log_id", "payload")
-    parsed = parse_log_fields(log, fields=["clientip", "request", "agent"], keep=["log_id"])
-    return parsed.distinct().select(
+    log = access_log(spark, tables_dir).select("log_id", "ingested_at", "payload")
+    parsed = parse_log_fields(log, fields=["clientip", "request", "agent"], keep=["log_id", "ingested_at"])
+    return first_arrival(parsed).select(
         "log_id", *[clean_report_key(F.col(c)).alias(c) for c in ("clientip", "request", "agent")])
 
 

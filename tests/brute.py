@@ -105,8 +105,15 @@ def report_keys(payload):
 
 
 def distinct_hits(rows):
-    """{log_id: (ts, payload)} from (log_id, ts, payload) rows."""
-    return {lid: (ts, p) for lid, ts, p in rows}
+    """{log_id: (ts, payload)} from (log_id, ts, payload, ingested_at) rows.
+
+    The earliest arrival of a log_id is its record.
+    """
+    best = {}
+    for lid, ts, p, ing in rows:
+        if lid not in best or ing < best[lid][2]:
+            best[lid] = (ts, p, ing)
+    return {lid: (ts, p) for lid, (ts, p, _) in best.items()}
 
 
 def all_dimensions(hits):
