@@ -30,16 +30,16 @@ from loglens.sources.tables import access_log
 
 
 def windowed_log(spark: SparkSession, tables_dir: str, start_text: str = D.START_TEXT,
-                 stop_text: str = D.STOP_TEXT, zone: str = D.ZONE) -> DataFrame:
+                 stop_text: str = D.STOP_TEXT, zone: str = D.ZONE, spread: bool = True) -> DataFrame:
     """Access-log rows with ``start <= ts < stop``; bad texts or reversed bounds raise."""
     window = parse_window(start_text, stop_text, zone)
-    return window_filter(access_log(spark, tables_dir), window)
+    return window_filter(access_log(spark, tables_dir, spread), window)
 
 
 def filter_time_window(spark: SparkSession, tables_dir: str, start_text: str = D.START_TEXT,
                        stop_text: str = D.STOP_TEXT, zone: str = D.ZONE) -> DataFrame:
     """Every access-log row of the window, all columns, repeats kept."""
-    return windowed_log(spark, tables_dir, start_text, stop_text, zone)
+    return windowed_log(spark, tables_dir, start_text, stop_text, zone, spread=False)
 
 
 def parse_log_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:

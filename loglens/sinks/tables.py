@@ -25,16 +25,28 @@ def _require_owned(path: str) -> None:
         raise PermissionError(f"{path} was not made by this job; it will not be replaced")
 
 
+def gather_partitions(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows grouped by their table partition before a partitioned write.
+
+    Without it every task writes a file for every partition value it holds.
+    The rebalance hint shuffles by ``partition_col``; adaptive execution then
+    merges small groups into one task and splits a group that is too large
+    (one hot day), so each partition gets a few full files and no value is
+    funnelled through a single task.
+    """
+    return df.hint("rebalance", partition_col)
+
+
 def create_partitioned_table(df: DataFrame, path: str, partition_col: str) -> None:
     """Write a new partitioned table at a path that does not exist yet."""
-    df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    gather_partitions(df, partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
     claim(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace the partitions present in ``df``; every other partition stays."""
     _require_owned(path)
-    (df.write.mode("overwrite")
+    (gather_partitions(df, partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
      .parquet(path))

@@ -39,14 +39,44 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*cols) if cols else df
 
 
-def access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shipped log records: ``log_id, ts, payload, shipper, ingested_at``."""
-    return read_table(spark, tables_dir, ACCESS_LOG)
-
-
-def log_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cell export of the log store: ``row_key, family, qualifier, version, value``."""
-    return read_table(spark, tables_dir, LOG_CELLS)
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition an input whose scan yields fewer tasks than there are cores.
+
+    A Parquet file is split only at row-group boundaries, so a table stored
+    as a few large row groups is read by a few tasks, and everything done
+    before the first shuffle (the JSON parse, above all) runs on that many
+    cores. Such an input is small by construction, so it is hash-partitioned
+    by ``key`` over every core. The jobs group by that same key next (replay
+    removal by ``log_id``, newest cell by ``row_key``), and Spark reuses the
+    partitioning instead of shuffling again. An input already split into at
+    least one task per core is returned as it is: a large table is never
+    shuffled with its payloads. Filters and column pruning still reach the
+    scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
+def access_log(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """Shipped log records: ``log_id, ts, payload, shipper, ingested_at``.
+
+    ``spread`` partitions an under-split table by ``log_id`` (see
+    :func:`spread_small_input`); jobs that only filter rows turn it off.
+    """
+    df = read_table(spark, tables_dir, ACCESS_LOG)
+    return spread_small_input(df, "log_id") if spread else df
+
+
+def log_cells(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """Cell export of the log store: ``row_key, family, qualifier, version, value``.
+
+    ``spread`` partitions an under-split export by ``row_key`` (see
+    :func:`spread_small_input`); jobs that only filter cells turn it off.
+    """
+    df = read_table(spark, tables_dir, LOG_CELLS)
+    return spread_small_input(df, "row_key") if spread else df
 
 
 def count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
