@@ -42,51 +42,15 @@ def test_referrer_jobs(spark, folder):
         assert hosts[lid] == brute.host(brute.unquote(ref))
 
 
-def copy_choices(folder):
-    """Every way of picking one copy per log_id, for the log_ids whose copies disagree."""
-    rows = pq.read_table(f"{folder}/access_log.parquet").to_pylist()
-    payloads = {}
-    for r in rows:
-        payloads.setdefault(r["log_id"], set()).add((r["ts"], r["payload"]))
-    hits = all_hits(folder)
-    choices = [hits]
-    for lid, copies in payloads.items():
-        if len(copies) > 1:
-            choices = [{**h, lid: c} for h in choices for c in copies]
-    return choices
-
-
 def test_streaming_counts_equal_all_time_counts(spark, folder):
     got = {(r.dimension, r.report_key): r.counter for r in S.streaming_dimension_counts(spark, folder).collect()}
-    choices = copy_choices(folder)
-    if len(choices) == 1:
-        assert got == brute.all_dimensions(choices[0])
-    else:
-        # Copies that disagree and arrive in one micro-batch: one of them is counted.
-        assert any(got == brute.all_dimensions(h) for h in choices)
-
-
-def disagreeing_copies(folder):
-    """{log_id: {payload, ...}} for the log_ids whose copies carry different payloads."""
-    rows = pq.read_table(f"{folder}/access_log.parquet").to_pylist()
-    payloads = {}
-    for r in rows:
-        payloads.setdefault(r["log_id"], set()).add(r["payload"])
-    return {lid: p for lid, p in payloads.items() if len(p) > 1}
+    assert got == brute.all_dimensions(all_hits(folder))
 
 
 def test_streaming_quarantine_equals_batch(spark, folder):
     stream = S.streaming_bad_record_quarantine(spark, folder)
     assert stream.columns == ["log_id", "ts", "payload", "reason"]
-    got = {r.log_id: tuple(r) for r in stream.collect()}
-    assert len(got) == stream.count()
-    want = {r.log_id: tuple(r) for r in L.quarantine_bad_payloads(spark, folder).collect()}
-    odd = disagreeing_copies(folder)
-    assert {k: v for k, v in got.items() if k not in odd} == {k: v for k, v in want.items() if k not in odd}
-    # Copies that disagree and arrive in one micro-batch: the kept one decides.
-    for lid in odd:
-        if lid in got:
-            assert got[lid][2] in odd[lid] and brute.parse(got[lid][2])[0]
+    assert as_counter(stream) == as_counter(L.quarantine_bad_payloads(spark, folder))
 
 
 def test_incremental_merge_equals_daily_counts(spark, folder):
