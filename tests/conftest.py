@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -17,12 +16,6 @@ if str(TESTS) not in sys.path:
     sys.path.insert(0, str(TESTS))
 
 
-def data_dir(name: str) -> str:
-    """A table folder under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -46,9 +39,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
+    from tablepaths import data_dir
+
     return data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
+    from tablepaths import data_dir
+
     return data_dir("odd")

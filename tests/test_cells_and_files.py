@@ -46,7 +46,7 @@ def brute_latest(rows):
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request):
-    from conftest import data_dir
+    from tablepaths import data_dir
 
     return data_dir(request.param)
 
