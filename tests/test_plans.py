@@ -58,3 +58,31 @@ def test_requested_windows_are_broadcast(spark, small_dir):
     text = physical(df)
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def exchanges(df) -> list[str]:
+    """The shuffle nodes of a plan, before adaptive execution changes it."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.strip() for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_under_split_log_is_spread_by_log_id_once(spark, small_dir):
+    shuffles = exchanges(L.count_all_dimensions(spark, small_dir))
+    # One shuffle by log_id (spreading the one-task scan also serves replay
+    # removal) and one by report key.
+    assert len(shuffles) == 2, shuffles
+    assert sum("hashpartitioning(log_id" in s for s in shuffles) == 1
+
+
+def test_well_split_log_is_not_repartitioned(spark, small_dir, tmp_path):
+    from loglens.sources.tables import access_log, read_table
+
+    folder = tmp_path / "tables"
+    cores = spark.sparkContext.defaultParallelism
+    (read_table(spark, small_dir, "access_log").repartition(cores * 2)
+     .write.parquet(str(folder / "access_log.parquet")))
+    log = access_log(spark, str(folder))
+    assert log.rdd.getNumPartitions() >= cores
+    text = physical(L.count_all_dimensions(spark, str(folder)))
+    assert "REPARTITION_BY_NUM" not in text
+    assert text.count("from_json(") == 1
