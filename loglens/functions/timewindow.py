@@ -146,6 +146,18 @@ def region_zone_ids() -> list[str]:
     return sorted(ids | {"UTC"})
 
 
+def zone_in(column: str, zone_ids: list[str]) -> Column:
+    """``column IN (zone_ids...)``, built as one SQL expression.
+
+    ``Column.isin`` makes one call to the JVM per value, which for a few
+    hundred zone ids costs more than running the whole validation.
+    """
+    if not zone_ids:
+        return F.lit(False)
+    quoted = ", ".join("'" + z.replace("\\", "\\\\").replace("'", "\\'") + "'" for z in zone_ids)
+    return F.expr(f"`{column}` IN ({quoted})")
+
+
 def validate_windows(windows: DataFrame, zone_ids: list[str] | None = None) -> DataFrame:
     """Classify requested windows.
 
@@ -159,7 +171,7 @@ def validate_windows(windows: DataFrame, zone_ids: list[str] | None = None) -> D
     if zone_ids is None:
         zone_ids = region_zone_ids()
     tz = F.col("time_zone")
-    zone_ok = tz.isNull() | tz.isin(zone_ids)
+    zone_ok = tz.isNull() | zone_in("time_zone", zone_ids)
     safe_zone = F.when(zone_ok, tz)
     start = F.when(zone_ok, date_text_instant(F.col("start_text"), safe_zone))
     stop = F.when(zone_ok, date_text_instant(F.col("stop_text"), safe_zone))
