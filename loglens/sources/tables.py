@@ -39,23 +39,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*cols) if cols else df
 
 
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition an input whose scan yields fewer tasks than there are cores.
+# Largest input (bytes on storage) that is repartitioned to use every core.
+# Shuffling this much takes seconds; a larger table is read by enough tasks
+# that moving its payloads would cost more than the idle cores.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def spread_small_input(df: DataFrame, key: str, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Hash-partition a small input whose scan yields fewer tasks than there are cores.
 
     A Parquet file is split only at row-group boundaries, so a table stored
     as a few large row groups is read by a few tasks, and everything done
     before the first shuffle (the JSON parse, above all) runs on that many
-    cores. Such an input is small by construction, so it is hash-partitioned
-    by ``key`` over every core. The jobs group by that same key next (replay
-    removal by ``log_id``, newest cell by ``row_key``), and Spark reuses the
-    partitioning instead of shuffling again. An input already split into at
-    least one task per core is returned as it is: a large table is never
-    shuffled with its payloads. Filters and column pruning still reach the
-    scan below the repartition.
+    cores. Such an input, when it is at most ``max_bytes`` on storage, is
+    hash-partitioned by ``key`` over every core. The jobs group by that same
+    key next (replay removal by ``log_id``, newest cell by ``row_key``), and
+    Spark reuses the partitioning instead of shuffling again. Any other input
+    is returned as it is, so a large table is never shuffled with its
+    payloads. Filters and column pruning still reach the scan below the
+    repartition.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > max_bytes:
+        return df
     return df.repartition(cores, key)
 
 

@@ -86,3 +86,11 @@ def test_well_split_log_is_not_repartitioned(spark, small_dir, tmp_path):
     text = physical(L.count_all_dimensions(spark, str(folder)))
     assert "REPARTITION_BY_NUM" not in text
     assert text.count("from_json(") == 1
+
+
+def test_large_input_is_not_repartitioned(spark, small_dir):
+    from loglens.sources.tables import read_table, spread_small_input
+
+    log = read_table(spark, small_dir, "access_log")
+    assert spread_small_input(log, "log_id", max_bytes=0) is log
+    assert spread_small_input(log, "log_id") is not log
