@@ -121,16 +121,15 @@ def date_text_instant(text: Column, zone: Column) -> Column:
     Null when the text is null or invalid. ``zone`` must hold only valid zone
     ids; :func:`validate_windows` checks them first.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, DATE_TEXT_PATTERN, i).cast("int")
-
+    year, month, day, hour, minute, second = (
+        F.regexp_extract(text, DATE_TEXT_PATTERN, i).cast("int") for i in range(1, 7))
     matches = F.regexp_like(text, F.lit(DATE_TEXT_PATTERN))
     in_range = (
-        part(2).between(1, 12) & part(3).between(1, 31) & part(4).between(0, 23)
-        & part(5).between(0, 59) & part(6).between(0, 59)
+        month.between(1, 12) & day.between(1, 31) & hour.between(0, 23)
+        & minute.between(0, 59) & second.between(0, 59)
     )
     instant = F.try_make_timestamp(
-        part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(8,6)"),
+        year, month, day, hour, minute, second.cast("decimal(8,6)"),
         F.coalesce(zone, F.lit("UTC")),
     )
     return F.when(matches & in_range, instant)
