@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from loglens.operators.reports import keyed_hits, unpivot_keys, utc_day
 
@@ -15,27 +16,38 @@ from loglens.operators.reports import keyed_hits, unpivot_keys, utc_day
 # of a dimension's total, well inside the half-percent the report allows.
 HEAVY_HITTER_SKETCH_ITEMS = 16_384
 
+# Groups each dimension's keys are hashed into before sketching.
+HEAVY_HITTER_BUCKETS = 64
+
 # Relative standard deviation of the distinct-count sketch; 5% error is then
 # five standard deviations away.
 DISTINCT_KEYS_RSD = 0.01
 
 
 def approx_heavy_hitters(log: DataFrame, threshold: float = 0.01,
-                         sketch_items: int = HEAVY_HITTER_SKETCH_ITEMS) -> DataFrame:
+                         sketch_items: int = HEAVY_HITTER_SKETCH_ITEMS,
+                         buckets: int = HEAVY_HITTER_BUCKETS) -> DataFrame:
     """Keys holding at least ``threshold`` of their dimension's hits, with estimates.
 
-    ``dimension, report_key, estimate``. The frequent-items sketch keeps
-    counts within a small fraction of the total; keys are reported when
-    their estimate reaches three quarters of the threshold, so every key at
-    the threshold is in and none below half of it is.
+    ``dimension, report_key, estimate``. Each dimension's keys are hashed
+    into ``buckets`` groups and sketched per group, so the sketches of all
+    tasks merge in dimensions x buckets reduce tasks instead of one per
+    dimension, and every key is counted by exactly one sketch (the groups'
+    results are a plain union). A sketch's count error is a small fraction
+    of its group's hits, which is at most the dimension's total. Keys are
+    reported when their estimate reaches three quarters of the threshold,
+    so every key at the threshold is in and none below half of it is.
     """
     long = unpivot_keys(keyed_hits(log))
     top_k = int(1.0 / (0.5 * threshold)) + 1
-    sketch = long.groupBy("dimension").agg(
-        F.count(F.lit(1)).alias("total"),
+    bucketed = long.withColumn("bucket", F.pmod(F.xxhash64("report_key"), F.lit(buckets)))
+    sketch = bucketed.groupBy("dimension", "bucket").agg(
+        F.count(F.lit(1)).alias("hits"),
         F.expr(f"approx_top_k(report_key, {top_k}, {sketch_items})").alias("top"),
     )
-    items = sketch.select("dimension", "total", F.explode("top").alias("item"))
+    per_dimension = Window.partitionBy("dimension")
+    with_total = sketch.withColumn("total", F.sum("hits").over(per_dimension))
+    items = with_total.select("dimension", "total", F.explode("top").alias("item"))
     return items.where(F.col("item.count") >= F.lit(0.75 * threshold) * F.col("total")).select(
         "dimension",
         F.col("item.item").alias("report_key"),
