@@ -6,8 +6,8 @@ each, padded or not, nothing else. A text is a local time in a zone (an IANA
 id; UTC by default). Windows are half-open: ``start <= ts < stop``.
 
 The same rule exists twice: :func:`parse_date_text` validates a job
-parameter on the driver, and :func:`date_text_instant` parses a column of
-requested windows on the executors.
+parameter on the driver, and :func:`date_text_instant_sql` parses a column
+of requested windows on the executors.
 """
 
 from __future__ import annotations
@@ -115,24 +115,30 @@ def filter_time_window(df: DataFrame, window: TimeWindow, ts_col: str = "ts") ->
     return df.where((ts >= ts_literal(window.start)) & (ts < ts_literal(window.stop)))
 
 
-def date_text_instant(text: Column, zone: Column) -> Column:
-    """Instant of a date-text column in a zone column (null zone means UTC).
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    Null when the text is null or invalid. ``zone`` must hold only valid zone
-    ids; :func:`validate_windows` checks them first.
+
+def date_text_instant_sql(text_col: str, zone_sql: str) -> str:
+    """SQL for the instant of the date-text column ``text_col`` in a zone.
+
+    ``zone_sql`` is a SQL expression giving a valid zone id or null (UTC);
+    :func:`validate_windows` checks zone ids first. The result is null when
+    the text is null or invalid. Written as one SQL expression so a window
+    table's validation is built in a few calls to the JVM, not hundreds.
     """
+    pattern = sql_string(DATE_TEXT_PATTERN)
+    text = f"`{text_col}`"
     year, month, day, hour, minute, second = (
-        F.regexp_extract(text, DATE_TEXT_PATTERN, i).cast("int") for i in range(1, 7))
-    matches = F.regexp_like(text, F.lit(DATE_TEXT_PATTERN))
-    in_range = (
-        month.between(1, 12) & day.between(1, 31) & hour.between(0, 23)
-        & minute.between(0, 59) & second.between(0, 59)
-    )
-    instant = F.try_make_timestamp(
-        year, month, day, hour, minute, second.cast("decimal(8,6)"),
-        F.coalesce(zone, F.lit("UTC")),
+        f"try_cast(regexp_extract({text}, {pattern}, {i}) AS INT)" for i in range(1, 7))
+    return (
+        f"CASE WHEN regexp_like({text}, {pattern})"
+        f" AND {month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND 31"
+        f" AND {hour} BETWEEN 0 AND 23 AND {minute} BETWEEN 0 AND 59 AND {second} BETWEEN 0 AND 59"
+        f" THEN try_make_timestamp({year}, {month}, {day}, {hour}, {minute},"
+        f" CAST({second} AS DECIMAL(8,6)), coalesce({zone_sql}, 'UTC')) END"
     )
-    return F.when(matches & in_range, instant)
 
 
 def region_zone_ids() -> list[str]:
@@ -145,16 +151,11 @@ def region_zone_ids() -> list[str]:
     return sorted(ids | {"UTC"})
 
 
-def zone_in(column: str, zone_ids: list[str]) -> Column:
-    """``column IN (zone_ids...)``, built as one SQL expression.
-
-    ``Column.isin`` makes one call to the JVM per value, which for a few
-    hundred zone ids costs more than running the whole validation.
-    """
+def zone_in_sql(column: str, zone_ids: list[str]) -> str:
+    """SQL for ``column IN (zone_ids...)``; false for an empty list."""
     if not zone_ids:
-        return F.lit(False)
-    quoted = ", ".join("'" + z.replace("\\", "\\\\").replace("'", "\\'") + "'" for z in zone_ids)
-    return F.expr(f"`{column}` IN ({quoted})")
+        return "false"
+    return f"`{column}` IN ({', '.join(sql_string(z) for z in zone_ids)})"
 
 
 def validate_windows(windows: DataFrame, zone_ids: list[str] | None = None) -> DataFrame:
@@ -169,12 +170,11 @@ def validate_windows(windows: DataFrame, zone_ids: list[str] | None = None) -> D
     """
     if zone_ids is None:
         zone_ids = region_zone_ids()
-    tz = F.col("time_zone")
-    zone_ok = tz.isNull() | zone_in("time_zone", zone_ids)
-    safe_zone = F.when(zone_ok, tz)
-    start = F.when(zone_ok, date_text_instant(F.col("start_text"), safe_zone))
-    stop = F.when(zone_ok, date_text_instant(F.col("stop_text"), safe_zone))
-    staged = windows.withColumns({"start_ts": start, "stop_ts": stop})
+    zone_ok = F.expr(f"`time_zone` IS NULL OR {zone_in_sql('time_zone', zone_ids)}")
+    staged = windows.withColumn("_zone_ok", zone_ok).withColumns({
+        "start_ts": F.expr(f"CASE WHEN _zone_ok THEN {date_text_instant_sql('start_text', '`time_zone`')} END"),
+        "stop_ts": F.expr(f"CASE WHEN _zone_ok THEN {date_text_instant_sql('stop_text', '`time_zone`')} END"),
+    }).drop("_zone_ok")
     s, e = F.col("start_ts"), F.col("stop_ts")
     status = (
         F.when(s.isNull() | e.isNull(), F.lit("unparsable"))
