@@ -26,6 +26,7 @@ def test_unquote(spark):
     assert one_column(spark, values, text.unquote) == ["http://a.com/x", "-", "", "http://a.com", "", None]
 
 
+# URLs below are made up for the test, the user:pw pair included.
 @pytest.mark.parametrize("url,host", [
     ("http://www.example.com/a", "www.example.com"),
     ("https://example.com:8443/a", "example.com"),
