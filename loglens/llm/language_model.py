@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from loglens.llm.common import WordHashes, byte_texts, documents, slices, stored
 
 CHUNK_BYTES = 8 << 20
-FREQUENT = 31
-SUFFIX_CLASSES = 32
+FREQUENT = 23
+SUFFIX_CLASSES = 24
 CLASSES = 1 + FREQUENT + SUFFIX_CLASSES
 FEATURE_BITS = 13
 FEATURES = 1 << FEATURE_BITS
@@ -102,12 +102,19 @@ def _features(hashes: np.ndarray) -> np.ndarray:
     return rows.astype(np.int64) + np.arange(3)[:, None] * FEATURES
 
 
-def _log_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Log chances of all classes after each token's features."""
-    scores = weights[features[0]] + weights[features[1]] + weights[features[2]]
-    scores -= scores.max(1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-    return scores
+def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Summed weights of all classes after each token's features; kept small enough for exp."""
+    scores = weights.take(features[0], 0)
+    scores += weights.take(features[1], 0)
+    scores += weights.take(features[2], 0)
+    return np.clip(scores, -60, 60, out=scores)
+
+
+def _log_chances(weights: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Log chance of each token's class."""
+    scores = _scores(weights, features)
+    own = scores[np.arange(len(classes)), classes]
+    return own - np.log(np.exp(scores, out=scores) @ np.ones(CLASSES, np.float32))
 
 
 def _chunk_tokens(row: dict, frequent: dict[bytes, int], hashes: WordHashes):
@@ -123,14 +130,17 @@ def _train(weights: np.ndarray, classes: np.ndarray, features: np.ndarray, used:
     """Gradient steps over a chunk's tokens, in place; ``used`` counts each row's tokens."""
     for start in range(0, len(classes), BATCH):
         rows, own = features[:, start:start + BATCH], classes[start:start + BATCH]
-        slope = -np.exp(_log_chances(weights, rows))
+        slope = _scores(weights, rows)
+        np.exp(slope, out=slope)
+        slope *= (-1 / (slope @ np.ones(CLASSES, np.float32)))[:, None]
         slope[np.arange(len(own)), own] += 1
         for feature in rows:
             order = np.argsort(feature, kind="stable")
             first = np.flatnonzero(np.diff(feature[order], prepend=-1))
             sizes = np.diff(first, append=len(order)).astype(np.float32)
             at = feature[order][first]
-            sums = np.add.reduceat(slope[order], first, axis=0)
+            upto = np.cumsum(slope.take(order, 0), 0)[np.append(first[1:], len(order)) - 1]
+            sums = np.diff(upto, axis=0, prepend=np.zeros((1, CLASSES), np.float32))
             weights[at] += RATE * sums / np.sqrt(sizes + used[at] / 8)[:, None]
             used[at] += sizes
 
@@ -224,8 +234,7 @@ def score_texts(docs: DataFrame, folds: int = 10, held: int = 0) -> DataFrame:
                 within = np.log((count + PRIOR) / (tokens + PRIOR * (words + 1))[classes])
                 for start in range(0, len(numbers), BATCH):
                     end = start + BATCH
-                    chances = _log_chances(weights, features[:, start:end])
-                    within[start:end] += chances[np.arange(len(chances)), classes[start:end]]
+                    within[start:end] += _log_chances(weights, features[:, start:end], classes[start:end])
                 lengths = np.array(row["lengths"], np.int64)
                 starts = np.cumsum(lengths) - lengths
                 sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), base, within / log(10))]

@@ -25,7 +25,7 @@ from loglens.llm.linking import PERCENT, link_classes, signature
 WORDS = 5
 ROWS = 3
 RECALL = 0.995
-MIN_PASSAGE_WORDS = 30
+MIN_PASSAGE_WORDS = 24
 _STOPS = frozenset(b".!?")
 
 
