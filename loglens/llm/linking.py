@@ -23,7 +23,7 @@ PERCENT = 75
 HASHES = 256
 BATCH = 32
 MISS = 1e-5
-BLOCK = 256
+BLOCK = 512
 
 _random = np.random.default_rng(20_231)
 _FACTORS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
