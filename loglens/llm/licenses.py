@@ -56,9 +56,14 @@ def canonical(text: Column) -> Column:
     """Words in lower case between single spaces, line by line, without copyright lines."""
     text = F.regexp_replace(text, _COPYRIGHT_LINE, "")
     text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-    for pattern, form in SPELLINGS:
-        text = F.when(text.rlike(pattern), F.regexp_replace(text, pattern, form)).otherwise(text)
-    return text
+
+    def respell(form: Column) -> Column:
+        changed = form
+        for pattern, kept in SPELLINGS:
+            changed = F.regexp_replace(changed, pattern, kept)
+        return F.when(form.rlike("|".join(pattern for pattern, _ in SPELLINGS)), changed).otherwise(form)
+
+    return F.transform(F.array(text), respell)[0]  # the lambda's argument is worked out once
 
 
 def _joined(text: Column) -> Column:
@@ -80,10 +85,10 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     digests = known.select("license", F.sha2(_joined(canonical(F.col("text"))), 256).alias("digest")).where(
         "license is not null and digest is not null").distinct()
-    form = docs.select("doc_id", canonical(F.col("text")).alias("form")).where(r"form rlike '[^\\s]'")
+    form = docs.where("text is not null").select("doc_id", canonical(F.col("text")).alias("form"))
 
     def units(scope: str, parts: Column) -> Column:
-        cleaned = F.filter(F.transform(parts, lambda p: F.trim(p)), lambda p: p != "")
+        cleaned = F.filter(F.transform(parts, F.trim), lambda p: p != "")
         return F.transform(F.array_distinct(cleaned), lambda p: F.struct(p.alias("unit"), F.lit(scope).alias("scope")))
 
     parts = F.concat(
