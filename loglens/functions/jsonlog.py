@@ -15,6 +15,10 @@ Rules:
   is absent or JSON null. Names match case-sensitively.
 * Parsing is strict: single-quoted strings, non-numeric numbers (``NaN``) and
   text after the closing brace make the record malformed.
+
+The JSON reader stops after the first value of a text. So a payload is read as the
+first element of an array that has one more; anything else in the payload changes the
+number of elements or breaks the array.
 """
 
 from __future__ import annotations
@@ -23,15 +27,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 LOG_FIELDS: tuple[str, ...] = ("clientip", "request", "agent", "referrer")
 
-CORRUPT_FIELD = "_corrupt_record"
-
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
@@ -41,30 +42,45 @@ _JSON_OPTIONS = {
 
 def record_schema(fields: Sequence[str] = LOG_FIELDS) -> StructType:
     """Schema that reads the given top-level fields as text."""
-    return StructType(
-        [StructField(f, StringType(), True) for f in fields]
-        + [StructField(CORRUPT_FIELD, StringType(), True)]
-    )
+    return StructType([StructField(f, StringType(), True) for f in fields])
 
 
 def parse_record(payload: Column, fields: Sequence[str] = LOG_FIELDS) -> Column:
-    """``from_json`` of the payload into a struct of the given fields."""
-    return F.from_json(payload, record_schema(fields), _JSON_OPTIONS)
+    """The payload as the first of two records; see :func:`is_malformed`."""
+    return F.from_json(_in_array(payload), ArrayType(record_schema(fields)), _JSON_OPTIONS)
+
 
+def _in_array(payload: Column) -> Column:
+    return F.concat(F.lit("["), payload, F.lit(",{}]"))
+
+
+def _closes_nothing(payload: Column) -> Column:
+    """False when the payload itself ends the array it is read in.
+
+    Only texts with a bracket after a brace or bracket can; they are read again as a field.
+    """
+    field = F.concat(F.lit('{"r":'), payload, F.lit(',"end":1}'))
+    return ~F.regexp_like(payload, F.lit(r"[}\]\"0-9el]\s*\]")) | F.coalesce(
+        F.get_json_object(field, "$.end") == "1", F.lit(False))
 
-def is_malformed(payload: Column, record: Column) -> Column:
+
+def is_malformed(payload: Column, records: Column) -> Column:
     """True when the payload is not one well-formed JSON object.
 
-    ``record`` is the result of :func:`parse_record` on ``payload``. A null
-    struct means a null, empty or blank payload; a set corrupt field means
-    invalid JSON or a non-object. The last test rejects text after the
-    object, which the JSON reader would otherwise ignore.
+    ``records`` is the result of :func:`parse_record` on ``payload``.
     """
-    return (
-        record.isNull()
-        | record[CORRUPT_FIELD].isNotNull()
-        | ~F.regexp_like(payload, F.lit(r"\}[ \t\n\r]*\z"))
-    )
+    whole = (F.size(records) == 2) & records[0].isNotNull() & records[1].isNotNull()
+    return ~F.coalesce(whole & _closes_nothing(payload), F.lit(False))
+
+
+def exact_text(payload: Column, field: str, value: Column) -> Column:
+    """``value`` with all digits of its numbers.
+
+    The record reader writes long numbers as rounded ones, with an exponent or with
+    up to 17 digits; such values are taken from the payload's variant form.
+    """
+    whole = F.try_variant_get(F.try_parse_json(payload), f"$['{field}']", "string")
+    return F.when(value.rlike(r"[0-9]E-?[0-9]|[0-9.]{16}"), F.coalesce(whole, value)).otherwise(value)
 
 
 def parse_log_fields(
@@ -92,12 +108,13 @@ def parse_log_fields(
     rec = F.col("_rec")
     flagged = staged.select(
         *[F.col(c) for c in keep],
-        rec,
+        "_payload",
+        rec[0].alias("_rec"),
         is_malformed(F.col("_payload"), rec).alias("malformed"),
     )
     return flagged.select(
         *[F.col(c) for c in keep],
-        *[F.when(~F.col("malformed"), rec[f]).alias(f) for f in fields],
+        *[F.when(~F.col("malformed"), exact_text(F.col("_payload"), f, rec[f])).alias(f) for f in fields],
         F.col("malformed"),
     )
 
@@ -117,21 +134,13 @@ def quarantine_reason(payload: Column) -> Column:
     ``null`` for a null payload, ``blank`` for an empty or whitespace-only
     one, ``not_object`` for valid JSON that is not an object (``null``, an
     array, a number), else ``invalid_json``. Only meaningful for malformed
-    payloads; the variant parse runs only on those rows.
+    payloads; the second parse runs only on those rows.
     """
     blank = F.regexp_like(payload, F.lit(r"\A[ \t\n\r]*\z"))
-    variant = F.try_parse_json(payload)
-    # The variant reader, like the record reader, stops after the first value;
-    # a value that ends where the text ends has nothing after it.
-    ends_cleanly = F.regexp_like(payload, F.lit(r"[\]\"0-9el][ \t\n\r]*\z"))
+    values = F.from_json(_in_array(payload), ArrayType(StringType()), _JSON_OPTIONS)
     return (
         F.when(payload.isNull(), F.lit("null"))
         .when(blank, F.lit("blank"))
-        .when(
-            variant.isNotNull()
-            & ~F.schema_of_variant(variant).startswith("OBJECT")
-            & ends_cleanly,
-            F.lit("not_object"),
-        )
+        .when((F.size(values) == 2) & _closes_nothing(payload), F.lit("not_object"))
         .otherwise(F.lit("invalid_json"))
     )

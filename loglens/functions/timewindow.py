@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from zoneinfo import ZoneInfo, available_timezones
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,14 +141,10 @@ def date_text_instant_sql(text_col: str, zone_sql: str) -> str:
     )
 
 
-def region_zone_ids() -> list[str]:
-    """IANA region ids (``Area/City``) plus ``UTC``: the zone ids a window may name.
-
-    This is a fixed list from the time-zone database, not from the data.
-    """
-    ids = {z for z in available_timezones()
-           if "/" in z and not z.startswith(("posix/", "right/"))}
-    return sorted(ids | {"UTC"})
+def region_zone_ids(spark: SparkSession) -> list[str]:
+    """The time-zone database's ids, as the session's own Java runtime knows them."""
+    known = spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()
+    return sorted(zone for zone in known if not zone.startswith("SystemV/"))
 
 
 def zone_in_sql(column: str, zone_ids: list[str]) -> str:
@@ -169,7 +165,7 @@ def validate_windows(windows: DataFrame, zone_ids: list[str] | None = None) -> D
     other zone makes both texts invalid.
     """
     if zone_ids is None:
-        zone_ids = region_zone_ids()
+        zone_ids = region_zone_ids(windows.sparkSession)
     zone_ok = F.expr(f"`time_zone` IS NULL OR {zone_in_sql('time_zone', zone_ids)}")
     staged = windows.withColumn("_zone_ok", zone_ok).withColumns({
         "start_ts": F.expr(f"CASE WHEN _zone_ok THEN {date_text_instant_sql('start_text', '`time_zone`')} END"),

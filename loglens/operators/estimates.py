@@ -19,9 +19,9 @@ HEAVY_HITTER_SKETCH_ITEMS = 16_384
 # Groups each dimension's keys are hashed into before sketching.
 HEAVY_HITTER_BUCKETS = 64
 
-# Relative standard deviation of the distinct-count sketch; 5% error is then
-# five standard deviations away.
-DISTINCT_KEYS_RSD = 0.01
+# Size of the distinct-count sketch as a power of two: small groups are exact, large
+# ones have a standard error below 1%.
+DISTINCT_KEYS_LOG_SIZE = 14
 
 
 def approx_heavy_hitters(log: DataFrame, threshold: float = 0.01,
@@ -55,7 +55,7 @@ def approx_heavy_hitters(log: DataFrame, threshold: float = 0.01,
     )
 
 
-def approx_distinct_keys(log: DataFrame, rsd: float = DISTINCT_KEYS_RSD) -> DataFrame:
+def approx_distinct_keys(log: DataFrame, log_size: int = DISTINCT_KEYS_LOG_SIZE) -> DataFrame:
     """Estimated distinct report keys per UTC day and dimension.
 
     Replays carry the same keys as their originals, so the distinct count
@@ -68,4 +68,4 @@ def approx_distinct_keys(log: DataFrame, rsd: float = DISTINCT_KEYS_RSD) -> Data
     keyed = with_report_keys(parse_log_fields(with_day, keep=["log_id", "day"]), ["day"])
     long = unpivot_keys(keyed, ["day"])
     return long.groupBy("day", "dimension").agg(
-        F.approx_count_distinct("report_key", rsd).cast("double").alias("distinct_keys"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("report_key", F.lit(log_size))).cast("double").alias("distinct_keys"))

@@ -41,8 +41,10 @@ def quarantine_split(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     not JSON objects; every distinct ``log_id`` lands in exactly one side.
     Records that are objects, even ``{}``, are well formed.
     """
-    parsed = first_arrival(parse_log_fields(log.select("log_id", "ts", "ingested_at", "payload"),
-                                            keep=["log_id", "ts", "ingested_at", "payload"]))
+    columns = ["log_id", "ts", "ingested_at", "payload"]
+    parsed = parse_log_fields(log.select(*columns), keep=columns)
+    # Only a malformed record's payload is of use, so only it takes part in the shuffle.
+    parsed = first_arrival(parsed.withColumn("payload", F.when(F.col("malformed"), F.col("payload"))))
     good = parsed.where(~F.col("malformed")).drop("payload", "malformed", "ingested_at")
     bad = parsed.where(F.col("malformed")).select(
         "log_id", "ts", "payload", quarantine_reason(F.col("payload")).alias("reason"))

@@ -41,16 +41,21 @@ def check_key_widths(reports: DataFrame, widths: dict[str, int] | None = None) -
             f"{widths[first[0].dimension]}")
 
 
+def column_types(dimension: str, width: int) -> str:
+    """The table's column types, as Spark's writer reads them."""
+    return f"`{dimension}` VARCHAR({width}), `Counter` BIGINT"
+
+
 def write_report_table(report: DataFrame, dimension: str, url: str, table: str,
                        properties: dict[str, str], width: int | None = None) -> None:
     """Replace ``table`` with one report (``<dimension>, Counter``)."""
     width = width or REPORT_KEY_WIDTHS[dimension]
-    quoted = f'"{table}"'
+    dialect = report.sparkSession.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
     (report.select(F.col(dimension), F.col("Counter").cast("bigint"))
      .write.mode("overwrite")
-     .option("createTableColumnTypes", f'"{dimension}" VARCHAR({width}), "Counter" BIGINT')
+     .option("createTableColumnTypes", column_types(dimension, width))
      .option("truncate", "false")
-     .jdbc(url, quoted, properties=properties))
+     .jdbc(url, dialect.quoteIdentifier(table), properties=properties))
 
 
 def publish_report_tables(reports: DataFrame, run_date: date, url: str,

@@ -54,13 +54,12 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 def drop_partitions(spark: SparkSession, path: str, partition_col: str,
                     values: Iterable[date]) -> None:
-    """Remove the given partitions of a table this process made."""
+    """Leave the given partitions of a table this process made without rows."""
     _require_owned(path)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    table = spark.read.parquet(path)
+    nothing = spark.createDataFrame([], table.drop(partition_col).schema)
     for v in values:
-        part = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{partition_col}={v.isoformat()}")
-        part.getFileSystem(conf).delete(part, True)
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={v.isoformat()}")
 
 
 def publish_run_dates(spark: SparkSession, reports: DataFrame, path: str,

@@ -55,16 +55,16 @@ def unquote(s):
 
 
 def host(url):
+    """The text behind the first double slash up to a slash or colon.
+
+    Without a double slash the text's start counts, and a text that begins with a
+    colon ends at a slash only.
+    """
     if url is None:
         return None
-    i = url.find("//")
-    start = 0 if i < 0 else i + 2
-    end = url.find("/", start)
-    end = len(url) if end < 0 else end
-    port = url.find(":", start)
-    if port > 0 and port < end:
-        end = port
-    return squeeze(url[start:end])
+    _, slashes, rest = url.partition("//")
+    name = re.match("[^/:]*", rest) if slashes else re.match("(?::[^/]*)|[^/:]*", url)
+    return squeeze(name.group())
 
 
 def squeeze(s):

@@ -171,3 +171,42 @@ def test_validate_windows_matches_driver_parse(spark):
         _, start, stop, zone = rows[wid - 1]
         s = parse_date_text(start, zone).replace(tzinfo=None)
         assert got[wid].start_ts.astimezone(timezone.utc).replace(tzinfo=None) == s
+
+
+# Deliberately broken records, made up for the test.
+@pytest.mark.parametrize("payload,status,ip", [
+    ('{"clientip":"a"}', "ok", "a"), (' {"clientip":"a"}\n', "ok", "a"), ("{}", "ok", None),
+    ('{"clientip":[1,{"x":"}]"}]}', "ok", '[1,{"x":"}]"}]'),
+    ('{"clientip":12345678.9}', "ok", "12345678.9"),
+    ('{"clientip":12345678901234567890.12}', "ok", "12345678901234567890.12"),
+    ('{"clientip":42}', "ok", "42"), ('{"clientip":"1E5"}', "ok", "1E5"),
+    ('{"clientip":"a"}{"x":1}', "invalid_json", None), ('{"clientip":"a"}}', "invalid_json", None),
+    ('{"clientip":"a"} junk }', "invalid_json", None), ('{"clientip":"a"},{"b":1}', "invalid_json", None),
+    ('{"clientip":"a"},{}] x', "invalid_json", None), ('{"clientip":"a"},{}]', "invalid_json", None),
+    ('"GET / HTTP/1.1" 200 12', "invalid_json", None), ("12 34", "invalid_json", None),
+    ("[1] [2]", "invalid_json", None), ("{'clientip':'a'}", "invalid_json", None), ('{"clientip":NaN}', "invalid_json", None),
+    ('[{"a":1,"a":2}]', "not_object", None), ("null", "not_object", None), ("12", "not_object", None),
+    ('"x"', "not_object", None), ("[]", "not_object", None), (" ", "blank", None), ("", "blank", None), (None, "null", None),
+])
+def test_record_status(spark, payload, status, ip):
+    df = spark.createDataFrame([(payload,)], "payload string")
+    row = jsonlog.parse_log_fields(df, keep=["payload"]).select(
+        "clientip", F.when(F.col("malformed"), jsonlog.quarantine_reason(F.col("payload"))).otherwise("ok").alias("s")).first()
+    assert (row.s, row.clientip) == (status, ip)
+
+
+def test_database_column_types_parse():
+    from pyspark.sql.types import StructType
+
+    from loglens.sinks.jdbc import column_types
+
+    assert StructType.fromDDL(column_types("IP", 100).replace("` ", "`: ")).names == ["IP", "Counter"]
+
+
+def test_long_keys_are_refused(spark):
+    from loglens.sinks.jdbc import KeyTooLongError, check_key_widths
+
+    reports = spark.createDataFrame([("IP", "x" * 6)], "dimension string, report_key string")
+    check_key_widths(reports, {"IP": 6})
+    with pytest.raises(KeyTooLongError):
+        check_key_widths(reports, {"IP": 5})

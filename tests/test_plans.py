@@ -66,31 +66,24 @@ def exchanges(df) -> list[str]:
     return [line.strip() for line in plan.splitlines() if "Exchange hashpartitioning" in line]
 
 
-def test_under_split_log_is_spread_by_log_id_once(spark, small_dir):
-    shuffles = exchanges(L.count_all_dimensions(spark, small_dir))
-    # One shuffle by log_id (spreading the one-task scan also serves replay
-    # removal) and one by report key.
-    assert len(shuffles) == 2, shuffles
-    assert sum("hashpartitioning(log_id" in s for s in shuffles) == 1
-
-
-def test_well_split_log_is_not_repartitioned(spark, small_dir, tmp_path):
-    from loglens.sources.tables import access_log, read_table
-
-    folder = tmp_path / "tables"
-    cores = spark.sparkContext.defaultParallelism
-    (read_table(spark, small_dir, "access_log").repartition(cores * 2)
-     .write.parquet(str(folder / "access_log.parquet")))
-    log = access_log(spark, str(folder))
-    assert log.rdd.getNumPartitions() >= cores
-    text = physical(L.count_all_dimensions(spark, str(folder)))
-    assert "REPARTITION_BY_NUM" not in text
-    assert text.count("from_json(") == 1
-
-
-def test_large_input_is_not_repartitioned(spark, small_dir):
-    from loglens.sources.tables import read_table, spread_small_input
-
-    log = read_table(spark, small_dir, "access_log")
-    assert spread_small_input(log, "log_id", max_bytes=0) is log
-    assert spread_small_input(log, "log_id") is not log
+def test_plan_does_not_depend_on_how_the_log_is_stored(spark, small_dir, tmp_path):
+    from loglens.sources.tables import read_table
+
+    folder = str(tmp_path / "tables")
+    read_table(spark, small_dir, "access_log").repartition(8).write.parquet(f"{folder}/access_log.parquet")
+    one, many = (L.count_all_dimensions(spark, d) for d in (small_dir, folder))
+    strip = lambda df: [re.sub(r"#\d+L?|plan_id=\d+", "", x) for x in exchanges(df)]
+    assert strip(one) == strip(many)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_payloads_are_not_shuffled(spark, small_dir):
+    text = physical(L.count_all_dimensions(spark, small_dir))
+    for node in re.split(r"\n\n+", text):
+        if re.match(r"\(\d+\) Exchange", node):
+            assert "payload" not in node
+
+
+def test_window_jobs_filter_the_scan(spark, small_dir):
+    text = physical(W.window_hit_summary(spark, small_dir))
+    assert re.search(r"PushedFilters: \[IsNotNull\(ts\), GreaterThanOrEqual\(ts,", text)
