@@ -67,5 +67,6 @@ def approx_distinct_keys(log: DataFrame, log_size: int = DISTINCT_KEYS_LOG_SIZE)
     with_day = log.select("log_id", utc_day(F.col("ts")).alias("day"), "payload")
     keyed = with_report_keys(parse_log_fields(with_day, keep=["log_id", "day"]), ["day"])
     long = unpivot_keys(keyed, ["day"])
+    marked = F.concat(F.lit("="), "report_key")  # the sketch leaves empty texts out
     return long.groupBy("day", "dimension").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("report_key", F.lit(log_size))).cast("double").alias("distinct_keys"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(marked, F.lit(log_size))).cast("double").alias("distinct_keys"))

@@ -9,11 +9,7 @@ folders this process made (see :mod:`loglens.session`).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglens.session import claim, is_owned
 
@@ -52,37 +48,6 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .parquet(path))
 
 
-def drop_partitions(spark: SparkSession, path: str, partition_col: str,
-                    values: Iterable[date]) -> None:
-    """Leave the given partitions of a table this process made without rows."""
-    _require_owned(path)
-    table = spark.read.parquet(path)
-    nothing = spark.createDataFrame([], table.drop(partition_col).schema)
-    for v in values:
-        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={v.isoformat()}")
-
-
-def publish_run_dates(spark: SparkSession, reports: DataFrame, path: str,
-                      run_dates: Iterable[date]) -> None:
-    """Make ``reports`` the whole content of each of ``run_dates`` in the snapshot.
-
-    ``reports`` has the snapshot columns. A run date with no report rows
-    ends up with no rows; other run dates are untouched. Publishing the same
-    reports twice leaves the same snapshot.
-    """
-    run_dates = sorted(set(run_dates))
-    rows = reports.select(*SNAPSHOT_COLUMNS).where(F.col("run_date").isin(run_dates)).persist()
-    try:
-        present = {r.run_date for r in rows.select("run_date").distinct().collect()}
-        if present:
-            replace_partitions(rows, path, "run_date")
-        emptied = [d for d in run_dates if d not in present]
-        if emptied:
-            drop_partitions(spark, path, "run_date", emptied)
-    finally:
-        rows.unpersist()
-
-
 SNAPSHOT_SCHEMA = "dimension string, report_key string, counter bigint, run_date date"
 
 

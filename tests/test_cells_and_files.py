@@ -18,7 +18,7 @@ from loglens.plans import snapshot_jobs as P
 from loglens.plans import window_jobs as W
 from loglens.session import new_output_area, output_path
 from loglens.sinks.count_files import export_count_files, read_count_folders
-from loglens.sinks.tables import publish_run_dates, read_snapshot
+from loglens.sinks.snapshots import publish_run_dates, read_published
 from loglens.sources import count_files as CF
 from loglens.sources.tables import published_reports
 
@@ -213,17 +213,17 @@ def test_publish_snapshot_files(spark, small_dir):
     assert got == exp
 
 
-def test_republish_and_empty_publish(spark, small_dir):
-    path = C.new_snapshot_table(spark, published_reports(spark, small_dir))
+def test_republish_and_empty_publish(spark, small_dir, tmp_path):
+    path, earlier = str(tmp_path / "snapshot"), published_reports(spark, small_dir)
     reports = L.count_all_dimensions(spark, small_dir).withColumn("run_date", F.lit(date(2026, 11, 16)))
     publish_run_dates(spark, reports, path, [date(2026, 11, 16)])
-    once = Counter(tuple(r) for r in read_snapshot(spark, path).collect())
+    once = Counter(tuple(r) for r in read_published(spark, path, earlier).collect())
     publish_run_dates(spark, reports, path, [date(2026, 11, 16)])
-    assert Counter(tuple(r) for r in read_snapshot(spark, path).collect()) == once
+    assert Counter(tuple(r) for r in read_published(spark, path, earlier).collect()) == once
     # An empty result clears its run date and leaves the others.
     empty = reports.where(F.lit(False))
     publish_run_dates(spark, empty, path, [date(2026, 11, 16)])
-    after = Counter(tuple(r) for r in read_snapshot(spark, path).collect())
+    after = Counter(tuple(r) for r in read_published(spark, path, earlier).collect())
     assert after == Counter({k: v for k, v in once.items() if k[0] != date(2026, 11, 16)})
 
 
@@ -297,3 +297,23 @@ def test_publish_window_backfill(spark, small_dir):
         for (dim, k), c in backfill.get(w, {}).items():
             exp[(d, dim, k, c)] += 1
     assert got == exp
+
+
+def test_two_runs_share_a_standing_snapshot(spark, small_dir, tmp_path):
+    """Each run finds the snapshot by its path alone, as another process would."""
+    path = str(tmp_path / "snapshot")
+    dates = date(2026, 11, 16), date(2026, 12, 24)
+    one = Counter(map(tuple, C.log_report_run(spark, small_dir, run_date=dates[0], snapshot=path).collect()))
+    both = Counter(map(tuple, C.log_report_run(spark, small_dir, run_date=dates[1], snapshot=path).collect()))
+    added = Counter((dates[1], *r[1:]) for r in one.elements() if r[0] == dates[0])
+    assert added and both == one + added
+
+
+def test_count_folders_load_from_their_path(spark, small_dir, tmp_path):
+    from loglens.plans.log_jobs import windowed_log
+    from loglens.sinks.count_files import export_count_files
+
+    export_count_files(windowed_log(spark, small_dir), str(tmp_path / "run"))
+    got = {(r.dimension, r.report_key): r.counter for r in P.load_count_folders(spark, str(tmp_path / "run")).collect()}
+    ips = dict(map(tuple, L.count_by_ip(spark, small_dir).collect()))
+    assert {k[1]: v for k, v in got.items() if k[0] == "IP"} == ips

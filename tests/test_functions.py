@@ -210,3 +210,11 @@ def test_long_keys_are_refused(spark):
     check_key_widths(reports, {"IP": 6})
     with pytest.raises(KeyTooLongError):
         check_key_widths(reports, {"IP": 5})
+
+
+@pytest.mark.parametrize("zone,status", [("GMT", "ok"), ("Japan", "ok"), ("EST5EDT", "ok"), ("Asia/Tokyo", "ok"),
+                                         (None, "ok"), ("Mars/Base", "unparsable"), ("+08:00", "unparsable")])
+def test_window_zones(spark, zone, status):
+    df = spark.createDataFrame([("2026年11月01日00:00:00", "2026年11月02日00:00:00", zone)],
+                               "start_text string, stop_text string, time_zone string")
+    assert validate_windows(df).first().status == status
