@@ -21,10 +21,11 @@ from loglens.functions.text import (
 )
 from loglens.functions.timewindow import filter_time_window as window_filter
 from loglens.functions.timewindow import parse_window
-from loglens.operators import estimates, quality, reports
+from loglens.operators import estimates, health, quality, reports, visits
 from loglens.operators.dedupe import first_arrival
 from loglens.plans import defaults as D
 from loglens.session import new_output_area, output_path
+from loglens.sinks.log_store import add_cells, log_store_cells
 from loglens.sinks.tables import create_partitioned_table, replace_partitions
 from loglens.sources.tables import access_log
 
@@ -204,3 +205,24 @@ def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad_path = output_path(area, "quarantine")
     bad.write.mode("errorifexists").parquet(bad_path)
     return spark.read.parquet(bad_path)
+
+
+def hourly_server_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits, errors and bytes sent per hour and web server."""
+    return health.hourly_server_health(access_log(spark, tables_dir))
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per client and user agent over the whole log."""
+    return visits.visitor_sessions(access_log(spark, tables_dir))
+
+
+def search_keyword_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per search keyword that started them, over the whole log."""
+    return visits.search_keyword_sessions(access_log(spark, tables_dir))
+
+
+def load_log_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load the log into the cell store at ``store`` (a new one by default); return its cells."""
+    path = store or output_path(new_output_area(spark, "log-store"), "log_cells")
+    return add_cells(log_store_cells(access_log(spark, tables_dir)), path)
