@@ -8,8 +8,9 @@ field and malformed hits. Host and keyword keys are bare text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from loglens.functions.text import clean_report_key, decode_json_string_literal, squeeze_whitespace
 
@@ -76,8 +77,9 @@ def read_count_files(lines: DataFrame) -> DataFrame:
         .when(quoted & decoded.isNull(), F.lit("unkeyed"))
         .otherwise(F.lit("ok"))
     )
+    places = [c for c in ("run_id", "report_dir", "part_file", "line_no") if c in lines.columns]
     return lines.select(
-        "run_id", "report_dir", "part_file", "line_no",
+        *places,
         key.alias("report_key"),
         F.when(good, count).alias("counter"),
         status.alias("status"),
@@ -108,3 +110,30 @@ def load_count_files(lines: DataFrame) -> DataFrame:
         .groupBy("run_id", "dimension", "report_key")
         .agg(F.sum("counter").alias("counter"))
     )
+
+
+def count_folder_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the five count-file folders of one run under ``root``; a missing folder is an error.
+
+    Columns as :func:`read_count_files` takes them, but in place of ``line_no`` the
+    ``block`` of the file that a task read and the ``row`` in it (see :func:`number_lines`).
+    """
+    folders = [*(f for f in FOLDER_DIMENSIONS if not f.startswith("KeyWords")), "{KeyWords_File,KeyWords_Count_File}"]
+    lines = None
+    for folder in folders:
+        read = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/{folder}").select(
+            F.lit(0).cast("bigint").alias("run_id"),
+            F.element_at(F.split("_metadata.file_path", "/"), -2).alias("report_dir"),
+            F.col("_metadata.file_name").alias("part_file"), F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("row"), "value")
+        lines = read if lines is None else lines.unionByName(read)
+    return lines
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` of :func:`count_folder_lines` with ``line_no``, also in files read by several tasks."""
+    file = ["report_dir", "part_file"]
+    blocks = lines.groupBy(*file, "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("size"))
+    before = F.sum("size").over(Window.partitionBy(*file).orderBy("block")) - F.col("size")
+    return lines.join(blocks.withColumn("before", before), [*file, "block"]).withColumn(
+        "line_no", F.col("before") + F.col("row") - F.col("first") + 1)
