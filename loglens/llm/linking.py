@@ -40,6 +40,14 @@ def signature(values: np.ndarray, hashes: int = HASHES) -> np.ndarray:
     return least.astype("<u2")
 
 
+def least_values(values: np.ndarray, starts: np.ndarray, hashes: int) -> np.ndarray:
+    """Signatures of several sets at once, one a row; the sets' shingles start at ``starts``."""
+    values = (values >> np.uint64(32)).astype(np.uint32)
+    least = [np.minimum.reduceat(values * factor + shift, starts)
+             for factor, shift in zip(_FACTORS[:hashes], _SHIFTS[:hashes], strict=True)]
+    return np.stack(least, 1).astype("<u2")
+
+
 def least_matches(compared: int, percent: int = PERCENT, miss: float = MISS) -> int:
     """Fewest equal hashes out of ``compared`` with which a pair stays a candidate.
 

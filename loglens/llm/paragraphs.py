@@ -2,9 +2,10 @@
 
 A paragraph is a line. Similar lines meet in bands of their MinHash signatures, tuned
 for high recall, are verified by exact Jaccard similarity, and form clusters by
-connected components. A passage can also be set into another line; so sentences that
-recur as they are count too. Neighbouring repeated lines and sentences of a document
-make one passage; shorter ones, such as a common phrase, are left alone.
+connected components. A passage can also be set into another line, at any word; so
+texts are cut into pieces at places that the words around them decide, and pairs of
+neighbouring pieces that recur as they are count too. Overlapping and touching repeated
+lines and pairs make one passage; shorter ones, such as a common phrase, are left alone.
 """
 
 from __future__ import annotations
@@ -17,16 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens.llm.common import (MIX, HashFilter, WordHashes, byte_texts, documents, shingles, slices,
-                                stored)
+from loglens.llm.common import (MIX, HashFilter, WordHashes, byte_texts, documents, ngram_hashes, shingles,
+                                slices, stored)
 from loglens.llm.components import connected_components
-from loglens.llm.linking import PERCENT, link_classes, signature
+from loglens.llm.linking import PERCENT, least_values, link_classes, signature
 
 WORDS = 5
 ROWS = 3
 RECALL = 0.995
 MIN_PASSAGE_WORDS = 24
-_STOPS = frozenset(b".!?")
+REACH = 3
+MAX_PIECE = 12
 
 
 def bands_for(rows: int, recall: float, similarity: float) -> int:
@@ -47,41 +49,79 @@ def _run_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return ((total ^ total >> np.uint64(29)) * MIX).astype(np.int64)
 
 
-def cut_text(text: bytes, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of a text, and the first word of each line and of each sentence."""
+def cut_text(text: bytes, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of a text, and the first word of each line."""
     words, lines = [], []
     for line in text.lower().split(b"\n"):
         own = line.split()
         if own:
             lines.append(len(words))
             words += own
-    last = np.fromiter((word[-1] in _STOPS for word in words), bool, len(words))
-    sentences = np.union1d(lines, np.flatnonzero(last[:-1]) + 1).astype(np.int64)
-    return hashes.of(words), np.array(lines, np.int64), sentences
+    return hashes.of(words), np.array(lines, np.int64)
+
+
+def piece_starts(words: np.ndarray) -> np.ndarray:
+    """The first word of each piece of a text.
+
+    A piece ends inside the word pair whose hash is the least within ``REACH`` pairs to
+    either side, so equal passages are cut alike wherever they stand. Longer pieces are cut
+    every ``MAX_PIECE`` words, which also cuts runs of one word alike.
+    """
+    if len(words) < 2:
+        return np.zeros(1, np.int64)
+    pairs = ngram_hashes(words, 2)
+    edge = np.full(REACH, np.iinfo(np.uint64).max)
+    near = np.concatenate([edge, pairs, edge])
+    least = np.ones(len(pairs), bool)
+    for k in range(REACH):
+        least &= pairs < near[k:k + len(pairs)]
+        least &= pairs <= near[k + REACH + 1:k + REACH + 1 + len(pairs)]
+    starts = np.append(0, np.flatnonzero(least) + 1)
+    cuts = -(-np.diff(starts, append=len(words)) // MAX_PIECE)
+    return np.repeat(starts, cuts) + MAX_PIECE * (np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts))
+
+
+def piece_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and end of each two neighbouring pieces of a text."""
+    starts = piece_starts(words)
+    own = _run_hashes(words, starts).astype(np.uint64)
+    both = (own[:-1] * MIX ^ own[1:]) * MIX
+    return (both ^ both >> np.uint64(31)).astype(np.int64), starts[:-1], np.append(starts[2:], len(words))[:len(both)]
+
+
+def line_signatures(words: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """One row for each line, equal to ``signature`` of its shingles; all lines at once."""
+    sizes = np.diff(lines, append=len(words))
+    found = np.empty((len(lines), BANDS * ROWS), "<u2")
+    for n in range(1, WORDS + 1):
+        at = np.flatnonzero(np.minimum(sizes, WORDS) == n)
+        if len(at):
+            counts = sizes[at] - n + 1
+            first = np.cumsum(counts) - counts
+            grams = ngram_hashes(words, n)[np.repeat(lines[at] - first, counts) + np.arange(counts.sum())]
+            found[at] = least_values(grams, first, BANDS * ROWS)
+    return found
 
 
 def _units(docs: DataFrame) -> DataFrame:
-    """(doc_id, unit, bands) of every line and sentence; sentences have no bands."""
+    """(doc_id, unit, bands) of every line and pair of pieces; the latter have no bands."""
 
     def read(batches):
         hashes = WordHashes()
         for part in slices(batches, "text", 1 << 20):
-            units, of, bands = [], [], []
-            for k, text in enumerate(byte_texts(part.column("text"))):
-                words, lines, sentences = cut_text(text or b"", hashes)
-                if not len(words):
-                    continue
-                single = np.setdiff1d(_run_hashes(words, sentences), own := _run_hashes(words, lines))
-                ends = np.append(lines[1:], len(words))
-                bands += [signature(shingles(words[a:b], WORDS), BANDS * ROWS).tobytes()
-                          for a, b in zip(lines.tolist(), ends.tolist(), strict=True)]
-                bands += [None] * len(single)
-                units += [own, single]
-                of.append(np.full(len(own) + len(single), k))
-            if units:
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(np.concatenate(of))), pa.array(np.concatenate(units)),
-                     pa.array(bands, pa.binary())], ["doc_id", "unit", "bands"])
+            texts = [cut_text(text or b"", hashes) for text in byte_texts(part.column("text"))]
+            words = np.concatenate([own for own, _ in texts])
+            if not len(words):
+                continue
+            before = np.cumsum([0] + [len(own) for own, _ in texts])
+            lines = np.concatenate([starts + n for (_, starts), n in zip(texts, before, strict=False)])
+            pairs = [np.unique(piece_pairs(own)[0]) if len(own) else own.astype(np.int64) for own, _ in texts]
+            of = np.repeat(np.tile(np.arange(len(texts)), 2),
+                           [len(starts) for _, starts in texts] + [len(own) for own in pairs])
+            bands = [row.tobytes() for row in line_signatures(words, lines)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(of)), pa.array(np.concatenate([_run_hashes(words, lines), *pairs])),
+                 pa.array(bands + [None] * (len(of) - len(bands)), pa.binary())], ["doc_id", "unit", "bands"])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
                            T.StructField("unit", T.LongType()), T.StructField("bands", T.BinaryType())])
@@ -97,7 +137,7 @@ def _line_profiles(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         for part in slices(batches, "text"):
             units, signatures, sets = [], [], []
             for text in byte_texts(part.column("text")):
-                words, lines, _ = cut_text(text or b"", hashes)
+                words, lines = cut_text(text or b"", hashes)
                 if not len(words):
                     continue
                 own, ends = _run_hashes(words, lines), np.append(lines[1:], len(words))
@@ -147,9 +187,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Da
             found = []
             for k, text in enumerate(byte_texts(part.column("text"))):
                 row += 1
-                words, lines, sentences = cut_text(text or b"", hashes)
-                for starts in (lines, sentences) if len(words) else ():
-                    own, ends = _run_hashes(words, starts), np.append(starts[1:], len(words))
+                words, lines = cut_text(text or b"", hashes)
+                if not len(words):
+                    continue
+                for own, starts, ends in ((_run_hashes(words, lines), lines, np.append(lines[1:], len(words))),
+                                          piece_pairs(words)):
                     found += [(k, row, int(own[i]), int(starts[i]), int(ends[i]))
                               for i in np.flatnonzero(wanted.has(own))]
             if found:

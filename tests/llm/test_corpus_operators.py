@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from loglens.llm import (decontamination, language_model, licenses, linking, near_duplicates, packing,
+from loglens.llm import (common, decontamination, language_model, licenses, linking, near_duplicates, packing,
                          paragraphs, quality, rans, secret_scan, token_counts, token_files)
 from loglens.llm.tokens import JsonTokenizer, PieceCounter, tokenizer_file
 
@@ -250,6 +250,22 @@ def test_licenses(spark, none):
     assert licenses.find_licenses(none, licenses.known_licenses(spark)).count() == 0
 
 
+def test_passage_is_found_at_any_word(spark):
+    """Set into other sentences, across line ends, and as a run of one word."""
+    passage, run = prose(52), "so " * 60
+    texts = [f"{prose(31)} {passage} {prose(17)}", f"{prose(8)} {passage.replace(' ', chr(10), 9)} {prose(40)}",
+             f"{prose(20)} {run}{prose(9)}", f"{run}{prose(30)}", prose(150), "so"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.doc_id for r in paragraphs.repeated_passages(docs).collect()} == {0, 1, 2, 3}
+
+
+def test_line_signatures_match_single_ones():
+    words, lines = np.arange(1, 90, dtype=np.uint64) * common.MIX, np.array([0, 1, 3, 8, 12, 60])
+    single = [linking.signature(common.shingles(words[a:b], 5), paragraphs.BANDS * paragraphs.ROWS)
+              for a, b in zip(lines, [*lines[1:], len(words)], strict=True)]
+    assert (paragraphs.line_signatures(words, lines) == np.stack(single)).all()
+
+
 def test_repeated_passages(spark, none):
     passage = ". ".join(prose(10) for _ in range(7)) + "."
     phrase = prose(9) + "."
