@@ -34,21 +34,22 @@ def tag_bad_records(log: DataFrame) -> DataFrame:
     return statuses.unpivot(["log_id"], list(LOG_FIELDS), "field", "status")
 
 
-def quarantine_split(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct records into (well-formed parsed records, quarantine).
+def split_records(log: DataFrame) -> DataFrame:
+    """Distinct parsed records; the malformed ones also carry their payload.
 
-    The quarantine has ``log_id, ts, payload, reason`` for payloads that are
-    not JSON objects; every distinct ``log_id`` lands in exactly one side.
     Records that are objects, even ``{}``, are well formed.
     """
     columns = ["log_id", "ts", "ingested_at", "payload"]
     parsed = parse_log_fields(log.select(*columns), keep=columns)
     # Only a malformed record's payload is of use, so only it takes part in the shuffle.
     parsed = first_arrival(parsed.withColumn("payload", F.when(F.col("malformed"), F.col("payload"))))
-    good = parsed.where(~F.col("malformed")).drop("payload", "malformed", "ingested_at")
-    bad = parsed.where(F.col("malformed")).select(
+    return parsed.select("log_id", "ts", "payload", *LOG_FIELDS, "malformed")
+
+
+def quarantined(records: DataFrame) -> DataFrame:
+    """``log_id, ts, payload, reason`` of the malformed ones among split records."""
+    return records.where("malformed").select(
         "log_id", "ts", "payload", quarantine_reason(F.col("payload")).alias("reason"))
-    return good, bad
 
 
 def bad_record_summary(log: DataFrame) -> DataFrame:

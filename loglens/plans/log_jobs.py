@@ -167,13 +167,15 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PARSED_LOG_SCHEMA = ("day date, log_id bigint, ts timestamp, clientip string, request string, "
                      "agent string, referrer string, malformed boolean")
+PARSED_LOG_COLUMNS = ("day", "log_id", "ts", "clientip", "request", "agent", "referrer", "malformed")
+SPLIT_SCHEMA = ("log_id bigint, ts timestamp, payload string, clientip string, request string, "
+                "agent string, referrer string, malformed boolean")
 
 
 def parsed_log_rows(log: DataFrame) -> DataFrame:
     """Distinct parsed records with their UTC day, in the parsed-log table's layout."""
     parsed = quality.distinct_parsed(log, keep=("ts",))
-    return parsed.select(reports.utc_day(F.col("ts")).alias("day"), "log_id", "ts",
-                         "clientip", "request", "agent", "referrer", "malformed")
+    return parsed.withColumn("day", reports.utc_day(F.col("ts"))).select(*PARSED_LOG_COLUMNS)
 
 
 def store_parsed_log(log: DataFrame, path: str, create: bool) -> None:
@@ -193,17 +195,21 @@ def parse_and_store_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the log once into a day-partitioned Parquet table and read it back."""
     path = output_path(new_output_area(spark, "parsed-log"), "parsed_log")
     store_parsed_log(access_log(spark, tables_dir), path, create=True)
-    return spark.read.schema(PARSED_LOG_SCHEMA).parquet(path).select(
-        "day", "log_id", "ts", "clientip", "request", "agent", "referrer", "malformed")
+    return spark.read.schema(PARSED_LOG_SCHEMA).parquet(path).select(*PARSED_LOG_COLUMNS)
 
 
 def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write parsed records and the quarantine of non-object payloads; return the quarantine."""
-    good, bad = quality.quarantine_split(access_log(spark, tables_dir))
+    """Split the log into the day-partitioned parsed log and a quarantine; return the quarantine.
+
+    The log is parsed and freed of replays once, into a table that both are written from.
+    """
     area = new_output_area(spark, "quarantine")
-    good.write.mode("errorifexists").parquet(output_path(area, "parsed_records"))
-    bad_path = output_path(area, "quarantine")
-    bad.write.mode("errorifexists").parquet(bad_path)
+    split_path, bad_path = output_path(area, "split"), output_path(area, "quarantine")
+    quality.split_records(access_log(spark, tables_dir)).write.partitionBy("malformed").parquet(split_path)
+    split = spark.read.schema(SPLIT_SCHEMA).parquet(split_path)
+    good = split.where("not malformed").withColumn("day", reports.utc_day(F.col("ts")))
+    create_partitioned_table(good.select(*PARSED_LOG_COLUMNS), output_path(area, "parsed_log"), "day")
+    quality.quarantined(split).write.parquet(bad_path)
     return spark.read.parquet(bad_path)
 
 

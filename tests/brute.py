@@ -44,6 +44,24 @@ def field(payload, name):
     return None if malformed else rec.get(name)
 
 
+def status(payload, name):
+    malformed, rec = parse(payload)
+    return "malformed" if malformed else "missing" if rec.get(name) is None else "ok"
+
+
+def reason(payload):
+    """Why a malformed payload is one."""
+    if payload is None:
+        return "null"
+    if payload.strip() == "":
+        return "blank"
+    try:
+        json.loads(payload, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        return "invalid_json"
+    return "not_object"
+
+
 def unquote(s):
     if s is None:
         return None

@@ -110,7 +110,16 @@ def test_per_record_jobs(spark, folder):
         assert hosts[lid].referrer_host == h
         assert hosts[lid].is_search == (h is not None and "google" in h)
         assert kws[lid] == brute.keyword(brute.unquote(ref))
-        assert clean[lid].agent == brute.clean(brute.field(p, "agent"))
+        for f in ("clientip", "request", "agent"):
+            assert clean[lid][f] == brute.clean(brute.field(p, f))
+
+
+def test_parsed_fields(spark, folder):
+    hits = hits_between(log_rows(folder))
+    got = {r.log_id: tuple(r)[1:] for r in L.parse_log_fields_job(spark, folder).collect()}
+    assert {lid: (row[0].astimezone(UTC), *row[1:]) for lid, row in got.items()} == {
+        lid: (ts.astimezone(UTC), *(brute.field(p, f) for f in brute.FIELDS), brute.parse(p)[0])
+        for lid, (ts, p) in hits.items()}
 
 
 def test_dedupe_and_quality(spark, folder):
@@ -121,19 +130,24 @@ def test_dedupe_and_quality(spark, folder):
     got = {r.log_id: r.ingested_at for r in L.dedupe_log_rows(spark, folder).collect()}
     assert {k: v.astimezone(UTC) for k, v in got.items()} == \
         {k: v.astimezone(UTC) for k, v in first.items()}
-    tags = Counter((r.field, r.status) for r in L.tag_bad_records(spark, folder).collect())
     hits = hits_between(rows)
-    for f in brute.FIELDS:
-        assert tags[(f, "malformed")] == sum(1 for _, p in hits.values() if brute.parse(p)[0])
-    summary = L.bad_record_summary(spark, folder).collect()
-    assert sum(r.ok + r.missing + r.malformed for r in summary) == 4 * len(hits)
+    tags = Counter(tuple(r) for r in L.tag_bad_records(spark, folder).collect())
+    assert tags == Counter((lid, f, brute.status(p, f)) for lid, (_, p) in hits.items() for f in brute.FIELDS)
+    counts = Counter((ts.astimezone(UTC).date(), f, brute.status(p, f))
+                     for ts, p in hits.values() for f in brute.FIELDS)
+    summary = {(r.day, r.field): (r.ok, r.missing, r.malformed) for r in L.bad_record_summary(spark, folder).collect()}
+    assert summary == {(day, f): tuple(counts[day, f, s] for s in ("ok", "missing", "malformed"))
+                       for day, f, _ in counts}
 
 
 def test_quarantine_covers_every_record(spark, folder):
     hits = hits_between(log_rows(folder))
-    bad = {r.log_id: r.reason for r in L.quarantine_bad_payloads(spark, folder).collect()}
-    assert set(bad) == {lid for lid, (_, p) in hits.items() if brute.parse(p)[0]}
-    assert set(bad.values()) <= {"null", "blank", "not_object", "invalid_json"}
+    quarantine = L.quarantine_bad_payloads(spark, folder)
+    bad = {r.log_id: (r.payload, r.reason) for r in quarantine.collect()}
+    assert bad == {lid: (p, brute.reason(p)) for lid, (_, p) in hits.items() if brute.parse(p)[0]}
+    parsed = quarantine.inputFiles()[0].rsplit("/", 2)[0] + "/parsed_log"
+    good = [r.log_id for r in spark.read.schema(L.PARSED_LOG_SCHEMA).parquet(parsed).collect()]
+    assert sorted([*good, *bad]) == sorted(hits)
 
 
 def test_top_keys(spark, small_dir):
@@ -183,7 +197,9 @@ def test_window_backfill_matches_single_windows(spark, small_dir):
         hi = status[w].stop_ts.astimezone(UTC)
         hits = hits_between(rows, lo, hi)
         assert got.get(w, {}) == brute.all_dimensions(hits)
-        assert summary[w].hits == len(hits)
+        lacking = [sum(brute.status(p, f) == "missing" for _, p in hits.values()) for f in brute.FIELDS]
+        malformed = sum(brute.parse(p)[0] for _, p in hits.values())
+        assert tuple(summary[w]) == (w, len(hits), malformed, *lacking)
         ip_total = sum(c for (d, _), c in got.get(w, {}).items() if d == "IP")
         assert ip_total == summary[w].hits - summary[w].malformed - summary[w].no_clientip
 
