@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from loglens.llm.common import (MIX, HashFilter, WordHashes, byte_texts, documents, ngram_hashes, shingles,
                                 slices, stored)
 from loglens.llm.components import connected_components
-from loglens.llm.linking import PERCENT, least_values, link_classes, signature
+from loglens.llm.linking import PERCENT, least_values, link_classes
 
 WORDS = 5
 ROWS = 3
@@ -141,11 +141,12 @@ def _line_profiles(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                 if not len(words):
                     continue
                 own, ends = _run_hashes(words, lines), np.append(lines[1:], len(words))
-                for k in np.flatnonzero(wanted.has(own)):
-                    values = shingles(words[lines[k]:ends[k]], WORDS)
-                    units.append(int(own[k]))
-                    signatures.append(signature(values, BANDS * ROWS).tobytes())
-                    sets.append(values.tobytes())
+                ours = np.flatnonzero(wanted.has(own))
+                if not len(ours):
+                    continue
+                units += own[ours].tolist()
+                signatures += [row.tobytes() for row in line_signatures(words, lines)[ours]]
+                sets += [shingles(words[lines[k]:ends[k]], WORDS).tobytes() for k in ours]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(units, pa.int64()), pa.array(signatures, pa.binary()), pa.array(sets, pa.binary())],
                 ["unit", "signature", "shingles"])
