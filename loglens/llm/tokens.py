@@ -62,18 +62,21 @@ class JsonTokenizer:
         self.drops_space = all(" " not in piece and "Ġ" not in piece for piece, _ in split)
         self.mark = " ~ " if self.drops_space else "\n"
         self.mark_id, = self._ids(self.mark)
-        self.not_plain = re.compile(r"\s|~" if self.drops_space else r"\s")
+        self.not_plain = re.compile(r"\s|~" if self.drops_space else r"(?!\A )\s")
         self.cache = PieceCache(self._encode)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece; plain ones go to the library as long texts with marks between them."""
+        """Ids of each piece; plain ones go to the library as long texts with marks between them.
+
+        A piece that holds the mark's own character at any place is encoded by itself.
+        """
         if not self.drops_space:
             pieces = [p[1:] if p[:1] == _FIRST else f" {p}" for p in pieces]
         found = dict.fromkeys(pieces, b"")
-        plain = [p for p in found if p and not self.not_plain.search(p, 1)]
+        plain = [p for p in found if p and not self.not_plain.search(p)]
         for start in range(0, len(plain), 500):
             part = plain[start:start + 500]
             ids = np.array(self._ids(self.mark.join(part)), "<u4")

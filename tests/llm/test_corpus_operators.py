@@ -124,7 +124,8 @@ def test_decontamination_finds_every_shared_window(spark, docs, none):
 
 
 def test_tokens_equal_the_libraries():
-    texts = [t or "" for t in TEXTS] + [" a", "a ", "a  b", "x \n y", "it's 'S", "▁ b", "\n\nq"]
+    texts = [t or "" for t in TEXTS] + [" a", "a ", "a  b", "x \n y", "it's 'S", "▁ b", "\n\nq",
+                                         "~", "~100", "a ~b ~~", "\nabc def", "\n"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         own = JsonTokenizer(tokenizer_file(name))
         whole = own.tokenizer.encode_batch(texts, add_special_tokens=False)
