@@ -251,6 +251,17 @@ def test_licenses(spark, none):
     assert licenses.find_licenses(none, licenses.known_licenses(spark)).count() == 0
 
 
+def test_licenses_inside_other_text(spark):
+    """Below a title, in a comment of a source file, and beside a copyright statement."""
+    mit = next(t for n, t in licenses.KNOWN if n == "MIT" and len(t) > 100)
+    comment = "\n".join(f" * {line}" for line in mit.split("\n"))
+    texts = [f"MIT License\n\nCopyright (c) 2020 Some One\n\n{mit}", f"/*\n{comment}\n */\nint main;",
+             "x\nCopyright 2020 X. All rights reserved.\ny", "Copyright 2020 X\n\ntext", mit[:-40]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = sorted(tuple(r) for r in licenses.find_licenses(docs, licenses.known_licenses(spark)).collect())
+    assert got == [(0, "MIT", "part"), (1, "MIT", "part"), (2, "LicenseRef-all-rights-reserved", "line")]
+
+
 def test_passage_is_found_at_any_word(spark):
     """Set into other sentences, across line ends, and as a run of one word."""
     passage, run = prose(52), "so " * 60
