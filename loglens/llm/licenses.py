@@ -8,6 +8,8 @@ longer texts are found at any place. All steps are SQL functions.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,17 @@ KNOWN = (
     ("GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-only"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+in compliance with the License."""),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("GPL-2.0-or-later", """redistribute it and/or modify it under the terms of the GNU General Public License as published
+by the Free Software Foundation, either version 2 of the License, or (at your option) any later version."""),
+    ("GPL-3.0-or-later", """redistribute it and/or modify it under the terms of the GNU General Public License as published
+by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""),
+    ("LGPL-2.1-or-later", """redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published
+by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version."""),
+    ("LGPL-3.0-or-later", """redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published
+by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without restriction, including
 without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies
@@ -47,6 +60,8 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
 USE OR PERFORMANCE OF THIS SOFTWARE."""),
 )
+#: Folder of the full texts of further licences, each named by its SPDX id, without title and appendix.
+TEXTS = Path(__file__).with_name("license_texts")
 #: Known texts of so many words are found at any place of a document.
 LONG_WORDS = 15
 #: Spellings taken as equal: (pattern, form kept).
@@ -97,8 +112,9 @@ def _flowing(form: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(license, text) of ``KNOWN``."""
-    rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in KNOWN))
+    """(license, text) of ``KNOWN`` and the files in ``TEXTS``."""
+    known = [*KNOWN, *((path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt")))]
+    rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in known))
     return spark.range(1).select(F.inline(rows))
 
 

@@ -262,6 +262,26 @@ def test_licenses_inside_other_text(spark):
     assert got == [(0, "MIT", "part"), (1, "MIT", "part"), (2, "LicenseRef-all-rights-reserved", "line")]
 
 
+def test_common_license_texts_and_headers(spark):
+    """Full texts with other line breaks and holders, and the headers of source files."""
+    files = {p.stem: p.read_text("utf-8") for p in licenses.TEXTS.glob("*.txt")}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only",
+            "LGPL-3.0-only", "MPL-2.0"} <= set(files)
+    rows = [(name, "Title\n\n" + re.sub(r"((?:\S+\s+){9})", lambda m: " ".join(m[1].split()) + "\n", text))
+            for name, text in files.items()]
+    rows += [("BSD-3-Clause", files["BSD-3-Clause"].replace("the University", "Some One, Inc.").replace(
+        "THE REGENTS", "THE COPYRIGHT HOLDERS").replace("3. ", "* "))]
+    rows += [("GPL-2.0-or-later", """# Tool is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version."""), ("Apache-2.0", """// Copyright 2020 Some One
+// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.""")]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id int, text string")
+    got = licenses.find_licenses(docs, licenses.known_licenses(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_passage_is_found_at_any_word(spark):
     """Set into other sentences, across line ends, and as a run of one word."""
     passage, run = prose(52), "so " * 60
