@@ -4,7 +4,9 @@ The chance of a token is the chance of its class after the two tokens before it,
 the chance of the token within its class. Classes are the end mark, the most frequent
 words, and groups of the other words by their last letters. A softmax over the classes
 takes its weights from hashed features: the last token, the one before it (a skip
-feature) and both together. Tasks train on their own texts; their changes are merged
+feature) and both together. Within a group, a word is chosen by a binary tree over the
+group's words: each fork starts at the odds of the words' counts and is moved by hashed
+features of the same contexts. Tasks train on their own texts; their changes are merged
 and sent out again, turn by turn, until every text was used once.
 
 Texts are read once into *chunks*: their tokens as numbers into the chunk's own word
@@ -31,9 +33,12 @@ SUFFIX_CLASSES = 24
 CLASSES = 1 + FREQUENT + SUFFIX_CLASSES
 FEATURE_BITS = 13
 FEATURES = 1 << FEATURE_BITS
-BLOCK_ROWS = 512
+TREE_DEPTH = 12
+TREE_BITS = 18
+BLOCK_VALUES = 24_576
 TURNS = 3
 RATE = 0.5
+TREE_RATE = 0.2
 BATCH = 4096
 PRIOR = 0.1
 END = b""
@@ -90,16 +95,68 @@ def _word_class(word: bytes, frequent: dict[bytes, int]) -> int:
     return frequent.get(word) or 1 + FREQUENT + zlib.crc32(word[-2:]) % SUFFIX_CLASSES
 
 
-def _features(hashes: np.ndarray) -> np.ndarray:
-    """Three feature rows for each token of a text, from the tokens before it."""
+def _contexts(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of three contexts for each token of a text, from the tokens before it."""
     last = np.concatenate([np.zeros(1, np.uint64), hashes[:-1]])
     skip = np.concatenate([np.zeros(1, np.uint64), last[:-1]])
     mixed = (last * np.uint64(0x9E3779B97F4A7C15)) ^ skip
     mixed *= np.uint64(0xC2B2AE3D27D4EB4F)
-    shift = np.uint64(64 - FEATURE_BITS)
-    rows = np.stack([last * np.uint64(0x9E3779B97F4A7C15) >> shift,
-                     skip * np.uint64(0x9E3779B97F4A7C15) >> shift, mixed >> shift])
-    return rows.astype(np.int64) + np.arange(3)[:, None] * FEATURES
+    return np.stack([last * np.uint64(0x9E3779B97F4A7C15), skip * np.uint64(0x9E3779B97F4A7C15), mixed])
+
+
+def _features(contexts: np.ndarray) -> np.ndarray:
+    """Three feature rows for each token."""
+    return (contexts >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) + np.arange(3)[:, None] * FEATURES
+
+
+class WordTree:
+    """Binary trees over the words of each class; a word's leaf comes from its hash.
+
+    ``tokens`` and ``words`` count what each leaf (class, code) holds. The trees get
+    deeper with the number of words, up to ``TREE_DEPTH``; words that share a leaf
+    share its chance by their counts.
+    """
+
+    def __init__(self, tokens: np.ndarray, words: np.ndarray):
+        grouped = words[1 + FREQUENT:].sum() / SUFFIX_CLASSES
+        self.depth = int(np.clip(np.ceil(np.log2(max(2, grouped))), 1, TREE_DEPTH))
+        tokens, words = (x.reshape(CLASSES, 1 << self.depth, -1).sum(2) for x in (tokens, words))
+        mass = tokens + PRIOR * (words + 1)
+        self.leaf_mass = mass.ravel()
+        self.odds = np.zeros((CLASSES, 1 << self.depth), np.float32)
+        for level in reversed(range(self.depth)):
+            left, right = mass[:, 0::2], mass[:, 1::2]
+            self.odds[:, 1 << level:2 << level] = np.log(right / left)
+            mass = left + right
+        self.odds = self.odds.ravel()
+
+    def leaves(self, classes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return classes << self.depth | (hashes >> np.uint64(64 - self.depth)).astype(np.int64)
+
+    def forks(self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray):
+        """Weight rows, directions (1 or -1) and scores of the forks on the way to each token's leaf."""
+        level = np.arange(self.depth)[:, None]
+        code = leaves & (1 << self.depth) - 1
+        nodes = leaves - code + (1 << level | code >> self.depth - level)
+        ways = (code >> self.depth - 1 - level & 1) * 2 - 1
+        mixed = contexts[:, None] ^ nodes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        mixed *= np.uint64(0xC2B2AE3D27D4EB4F)
+        rows = (mixed >> np.uint64(64 - TREE_BITS)).astype(np.int64) + (np.arange(3) << TREE_BITS)[:, None, None]
+        scores = self.odds[nodes] + weights[:, 0].take(rows).sum(0)
+        return rows, ways, np.clip(scores, -60, 60)
+
+    def log_chances(self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """Log chance of each token's leaf within its class."""
+        _, ways, scores = self.forks(weights, leaves, contexts)
+        return -np.log1p(np.exp(-ways * scores)).sum(0)
+
+    def train(self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray, used: np.ndarray) -> None:
+        """Gradient steps over a chunk's tokens, in place; ``used`` counts each row's tokens."""
+        for start in range(0, len(leaves), BATCH):
+            rows, ways, scores = self.forks(weights, leaves[start:start + BATCH], contexts[:, start:start + BATCH])
+            slope = (ways / (1 + np.exp(ways * scores))).astype(np.float32)
+            np.add.at(used, rows.ravel(), np.float32(1))
+            np.add.at(weights[:, 0], rows.ravel(), (TREE_RATE * slope / np.sqrt(used.take(rows))).ravel())
 
 
 def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -117,13 +174,14 @@ def _log_chances(weights: np.ndarray, features: np.ndarray, classes: np.ndarray)
     return own - np.log(np.exp(scores, out=scores) @ np.ones(CLASSES, np.float32))
 
 
-def _chunk_tokens(row: dict, frequent: dict[bytes, int], hashes: WordHashes):
-    """Token numbers, classes and features of a chunk; no feature crosses a text's start."""
+def _chunk_tokens(row: dict, frequent: dict[bytes, int], hashes: WordHashes, tree: WordTree):
+    """Token numbers, classes, leaves and contexts of a chunk; no context crosses a text's start."""
     numbers = np.frombuffer(row["ids"], "<u4")
-    classes = np.array([_word_class(w, frequent) for w in row["words"]])[numbers]
+    classes = np.array([_word_class(w, frequent) for w in row["words"]])
     values = hashes.of(row["words"])
+    leaves = tree.leaves(classes, values)
     values[0] = 0
-    return numbers, classes, _features(values[numbers])
+    return numbers, classes[numbers], leaves[numbers], _contexts(values[numbers])
 
 
 def _train(weights: np.ndarray, classes: np.ndarray, features: np.ndarray, used: np.ndarray) -> None:
@@ -145,39 +203,52 @@ def _train(weights: np.ndarray, classes: np.ndarray, features: np.ndarray, used:
             used[at] += sizes
 
 
-def _turn(chunks: DataFrame, weights: np.ndarray, used: np.ndarray, frequent: dict[bytes, int]) -> None:
-    """Train on ``chunks`` in parallel and merge the changes, each row's by the tokens behind it."""
+def _turn(chunks: DataFrame, tables: list[tuple[np.ndarray, np.ndarray]], frequent: dict[bytes, int],
+          tree: WordTree) -> None:
+    """Train on ``chunks`` in parallel and merge the changes, each row's by the tokens behind it.
+
+    ``tables`` are the weights and used counts of the classes and of the trees.
+    """
+
+    def blocks(weights):
+        size = BLOCK_VALUES // weights.shape[1]
+        return [slice(b, b + size) for b in range(0, len(weights), size)]
 
     def work(rows):
-        hashes, own, seen, any_ = WordHashes(), weights.copy(), used.copy(), False
+        hashes, any_ = WordHashes(), False
+        own = [(weights.copy(), used.copy()) for weights, used in tables]
         for batch in rows:
             for row in batch.to_pylist():
-                numbers, classes, features = _chunk_tokens(row, frequent, hashes)
+                _, classes, leaves, contexts = _chunk_tokens(row, frequent, hashes, tree)
                 train = np.repeat(~np.array(row["held_out"]), row["lengths"])
-                _train(own, classes[train], features[:, train], seen)
+                _train(own[0][0], classes[train], _features(contexts[:, train]), own[0][1])
+                train &= classes > FREQUENT
+                tree.train(own[1][0], leaves[train], contexts[:, train], own[1][1])
                 any_ = True
         if any_:
-            new = (seen - used).astype(np.float32)
-            change = (own - weights) * new[:, None]
-            blocks = range(0, len(weights), BLOCK_ROWS)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(blocks)), pa.int32()),
-                 pa.array([change[b:b + BLOCK_ROWS].tobytes() for b in blocks], pa.binary()),
-                 pa.array([new[b:b + BLOCK_ROWS].tobytes() for b in blocks], pa.binary())],
-                ["block", "change", "new"])
+            for k, ((weights, used), (after, seen)) in enumerate(zip(tables, own, strict=True)):
+                new = (seen - used).astype(np.float32)
+                change = (after - weights) * new[:, None]
+                parts = blocks(weights)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k] * len(parts), pa.int32()), pa.array(range(len(parts)), pa.int32()),
+                     pa.array([change[at].tobytes() for at in parts], pa.binary()),
+                     pa.array([new[at].tobytes() for at in parts], pa.binary())],
+                    ["part", "block", "change", "new"])
 
     def merge(key, table):
         change, new = (sum(np.frombuffer(x, np.float32) for x in table.column(c).to_pylist())
                        for c in ("change", "new"))
-        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()),
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "block": pa.array([key[1].as_py()], pa.int32()),
                          "change": [change.tobytes()], "new": [new.tobytes()]})
 
-    kind = "block int, change binary, new binary"
+    kind = "part int, block int, change binary, new binary"
     changes = chunks.select("held_out", "lengths", "ids", "words").mapInArrow(work, kind)
-    for row in changes.groupBy("block").applyInArrow(merge, kind).collect():
-        at = slice(row["block"] * BLOCK_ROWS, (row["block"] + 1) * BLOCK_ROWS)
+    for row in changes.groupBy("part", "block").applyInArrow(merge, kind).collect():
+        weights, used = tables[row["part"]]
+        at = blocks(weights)[row["block"]]
         new = np.frombuffer(row["new"], np.float32)
-        change = np.frombuffer(row["change"], np.float32).reshape(-1, CLASSES)
+        change = np.frombuffer(row["change"], np.float32).reshape(-1, weights.shape[1])
         weights[at] += change / np.maximum(1, new)[:, None]
         used[at] += new
 
@@ -201,26 +272,34 @@ def score_texts(docs: DataFrame, folds: int = 10, held: int = 0) -> DataFrame:
     top = once.where(F.length("word") > 0).orderBy(F.desc("c"), "word").limit(FREQUENT).select("word").collect()
     frequent = {bytes(row["word"]): k + 1 for k, row in enumerate(top)}
 
+    leaves = CLASSES << TREE_DEPTH
+
     def add_up(batches):
-        tokens, words = np.zeros(CLASSES), np.zeros(CLASSES)
+        hashes, tokens, words = WordHashes(), np.zeros(leaves), np.zeros(leaves)
         for batch in batches:
-            own = np.array([_word_class(w, frequent) for w in batch.column("word").to_pylist()], np.int64)
-            tokens += np.bincount(own, batch.column("c").to_numpy(), CLASSES)
-            words += np.bincount(own, minlength=CLASSES)
+            found = batch.column("word").to_pylist()
+            own = np.array([_word_class(w, frequent) for w in found], np.int64) << TREE_DEPTH
+            own |= (hashes.of(found) >> np.uint64(64 - TREE_DEPTH)).astype(np.int64)
+            tokens += np.bincount(own, batch.column("c").to_numpy(), leaves)
+            words += np.bincount(own, minlength=leaves)
+        there = np.flatnonzero(words)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(CLASSES)), pa.array(tokens), pa.array(words)], ["class", "tokens", "words"])
-
-    tokens, words = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in once.select("word", "c").mapInArrow(add_up, "class long, tokens double, words double").groupBy(
-            "class").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).collect():
-        tokens[row["class"]], words[row["class"]] = row["tokens"], row["words"]
+            [pa.array(there), pa.array(tokens[there]), pa.array(words[there])], ["leaf", "tokens", "words"])
+
+    tokens, words = np.zeros(leaves), np.zeros(leaves)
+    for row in once.select("word", "c").mapInArrow(add_up, "leaf long, tokens double, words double").groupBy(
+            "leaf").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).collect():
+        tokens[row["leaf"]], words[row["leaf"]] = row["tokens"], row["words"]
+    tree = WordTree(tokens, words)
+    tokens, words = (x.reshape(CLASSES, -1).sum(1) for x in (tokens, words))
     total, distinct = int(tokens.sum()), int(words.sum())
 
     weights = np.zeros((3 * FEATURES, CLASSES), np.float32)
     weights += np.log((tokens + 1) / (total + CLASSES)).astype(np.float32) / 3
-    used = np.zeros(3 * FEATURES, np.float32)
+    forks = np.zeros((3 << TREE_BITS, 1), np.float32)
+    tables = [(weights, np.zeros(len(weights), np.float32)), (forks, np.zeros(len(forks), np.float32))]
     for turn in range(TURNS):
-        _turn(chunks.where(F.pmod(F.xxhash64("chunk"), F.lit(TURNS)) == turn), weights, used, frequent)
+        _turn(chunks.where(F.pmod(F.xxhash64("chunk"), F.lit(TURNS)) == turn), tables, frequent, tree)
 
     names = ["held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
@@ -228,13 +307,18 @@ def score_texts(docs: DataFrame, folds: int = 10, held: int = 0) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             for row in batch.to_pylist():
-                numbers, classes, features = _chunk_tokens(row, frequent, hashes)
+                numbers, classes, leaves, contexts = _chunk_tokens(row, frequent, hashes, tree)
+                features = _features(contexts)
                 count = np.array(row["found"], np.float64)[numbers]
                 base = np.log10((count + PRIOR) / (total + PRIOR * (distinct + 1)))
-                within = np.log((count + PRIOR) / (tokens + PRIOR * (words + 1))[classes])
+                grouped = classes > FREQUENT
+                within = np.log((count + PRIOR) / np.where(
+                    grouped, tree.leaf_mass[leaves], (tokens + PRIOR * (words + 1))[classes]))
                 for start in range(0, len(numbers), BATCH):
                     end = start + BATCH
                     within[start:end] += _log_chances(weights, features[:, start:end], classes[start:end])
+                    own = start + np.flatnonzero(grouped[start:end])
+                    within[own] += tree.log_chances(forks, leaves[own], contexts[:, own])
                 lengths = np.array(row["lengths"], np.int64)
                 starts = np.cumsum(lengths) - lengths
                 sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), base, within / log(10))]

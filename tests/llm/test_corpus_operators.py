@@ -323,6 +323,25 @@ def test_language_model_beats_word_frequencies(spark, docs, none):
     assert language_model.score_texts(none).count() == 0
 
 
+def test_language_model_learns_which_word_follows(spark):
+    """Made-up texts of fixed word pairs, whose second words all end alike."""
+    pairs = [f"{a} {a}{b}zz" for a, b in zip(dict.fromkeys(VOCABULARY[:300]), VOCABULARY[300:], strict=False)]
+    rows = [(i, " ".join(RNG.choices(pairs, k=80))) for i in range(600)]
+    scores = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    held = [r for r in scores if r.held_out]
+    assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
+
+
+def test_word_chances_add_up_to_one():
+    random = np.random.default_rng(3)
+    counts = random.integers(0, 9, language_model.CLASSES << language_model.TREE_DEPTH).astype(float)
+    tree = language_model.WordTree(counts, np.minimum(counts, 1))
+    weights = random.normal(size=(3 << language_model.TREE_BITS, 1)).astype(np.float32)
+    leaves = 30 << tree.depth | np.arange(1 << tree.depth)
+    contexts = np.repeat(random.integers(0, 1 << 63, (3, 1)).astype(np.uint64), len(leaves), 1)
+    assert abs(np.exp(tree.log_chances(weights, leaves, contexts)).sum() - 1) < 1e-4
+
+
 def test_pipeline_stages_keep_columns(spark, docs):
     import corpus_pipeline
 
