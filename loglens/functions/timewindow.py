@@ -109,10 +109,14 @@ def ts_literal(t: datetime) -> Column:
     return F.timestamp_micros(F.lit(_epoch_ms(t) * 1000 + t.microsecond % 1000))
 
 
+def in_window(window: TimeWindow, ts_col: str = "ts") -> Column:
+    """``start <= ts < stop``, in a form that the scan can use."""
+    return (F.col(ts_col) >= ts_literal(window.start)) & (F.col(ts_col) < ts_literal(window.stop))
+
+
 def filter_time_window(df: DataFrame, window: TimeWindow, ts_col: str = "ts") -> DataFrame:
     """Rows with ``start <= ts < stop``; every column unchanged."""
-    ts = F.col(ts_col)
-    return df.where((ts >= ts_literal(window.start)) & (ts < ts_literal(window.stop)))
+    return df.where(in_window(window, ts_col))
 
 
 def sql_string(text: str) -> str:

@@ -58,15 +58,9 @@ def approx_heavy_hitters(log: DataFrame, threshold: float = 0.01,
 def approx_distinct_keys(log: DataFrame, log_size: int = DISTINCT_KEYS_LOG_SIZE) -> DataFrame:
     """Estimated distinct report keys per UTC day and dimension.
 
-    Replays carry the same keys as their originals, so the distinct count
-    needs no deduplication and runs in one partially aggregated pass.
+    A replay with other contents adds nothing: only the earliest copy of an event counts.
     """
-    from loglens.functions.jsonlog import parse_log_fields
-    from loglens.operators.reports import with_report_keys
-
-    with_day = log.select("log_id", utc_day(F.col("ts")).alias("day"), "payload")
-    keyed = with_report_keys(parse_log_fields(with_day, keep=["log_id", "day"]), ["day"])
-    long = unpivot_keys(keyed, ["day"])
+    long = unpivot_keys(keyed_hits(log.withColumn("day", utc_day(F.col("ts"))), keep=["day"]), ["day"])
     marked = F.concat(F.lit("="), "report_key")  # the sketch leaves empty texts out
     return long.groupBy("day", "dimension").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(marked, F.lit(log_size))).cast("double").alias("distinct_keys"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.jsonlog import LOG_FIELDS, field_status, parse_log_fields, quarantine_reason
-from loglens.operators.dedupe import first_arrival
+from loglens.operators.dedupe import arrival_columns, first_arrival
 from loglens.operators.reports import utc_day
 
 
@@ -19,9 +19,9 @@ def dedupe_log_rows(log: DataFrame) -> DataFrame:
 
 
 def distinct_parsed(log: DataFrame, keep=("ts",)) -> DataFrame:
-    """Parsed fields of each distinct ``log_id``; copies share their payload."""
+    """Parsed fields of each distinct ``log_id``, from its earliest copy."""
     cols = ["log_id", *keep]
-    arrival = [] if "ingested_at" in cols else ["ingested_at"]
+    arrival = [c for c in arrival_columns(log) if c not in cols]
     parsed = parse_log_fields(log.select(*cols, *arrival, "payload"), keep=[*cols, *arrival])
     return first_arrival(parsed).drop(*arrival)
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loglens.functions.jsonlog import parse_log_fields
-from loglens.operators.dedupe import first_arrival
+from loglens.operators.dedupe import arrival_columns, first_arrival
 from loglens.functions.text import (
     MALFORMED_KEY,
     MISSING_KEY,
@@ -84,7 +84,7 @@ def keyed_hits(log: DataFrame, keep: Sequence[str] = (),
     ``with_malformed`` also keeps the ``malformed`` flag.
     """
     cols = ["log_id", *keep]
-    arrival = [] if "ingested_at" in cols else ["ingested_at"]
+    arrival = [c for c in arrival_columns(log) if c not in cols]
     parsed = parse_log_fields(log.select(*cols, *arrival, "payload"), keep=[*cols, *arrival])
     carried = [*cols, *arrival, "malformed"] if with_malformed else [*cols, *arrival]
     keyed = with_report_keys(parsed, carried, dimensions)
@@ -111,7 +111,7 @@ def count_dimensions(keyed: DataFrame, group: Sequence[str] = (),
 def count_all_dimensions(log: DataFrame) -> DataFrame:
     """All five reports in one result: ``dimension, report_key, counter``.
 
-    ``log`` is already restricted to the wanted window.
+    ``log`` has the rows of the wanted window (see :mod:`loglens.operators.dedupe`).
     """
     return count_dimensions(keyed_hits(log))
 
@@ -160,10 +160,9 @@ def count_by_key(log: DataFrame, field: str = "response") -> DataFrame:
     Malformed records are not counted; records lacking the field count under
     a null key. Values are not cleaned.
     """
-    parsed = parse_log_fields(log.select("log_id", "ingested_at", "payload"), fields=[field],
-                              keep=["log_id", "ingested_at"])
-    hits = first_arrival(parsed.select("log_id", "ingested_at", F.col(field).alias("field_value"),
-                                       "malformed"))
+    known = ["log_id", *arrival_columns(log)]
+    parsed = parse_log_fields(log.select(*known, "payload"), fields=[field], keep=known)
+    hits = first_arrival(parsed.select(*known, F.col(field).alias("field_value"), "malformed"))
     return (
         hits.groupBy("field_value")
         .agg(F.count_if(~F.col("malformed")).alias("counter"))

@@ -20,9 +20,9 @@ from loglens.functions.text import (
     unquote,
 )
 from loglens.functions.timewindow import filter_time_window as window_filter
-from loglens.functions.timewindow import parse_window
+from loglens.functions.timewindow import in_window, parse_window
 from loglens.operators import estimates, health, quality, reports, visits
-from loglens.operators.dedupe import first_arrival
+from loglens.operators.dedupe import first_arrival, with_other_arrivals
 from loglens.plans import defaults as D
 from loglens.session import new_output_area, output_path
 from loglens.sinks.log_store import add_cells, log_store_cells
@@ -32,15 +32,15 @@ from loglens.sources.tables import access_log
 
 def windowed_log(spark: SparkSession, tables_dir: str, start_text: str = D.START_TEXT,
                  stop_text: str = D.STOP_TEXT, zone: str = D.ZONE) -> DataFrame:
-    """Access-log rows with ``start <= ts < stop``; bad texts or reversed bounds raise."""
+    """The log for a report on the events with ``start <= ts < stop``; bad texts or reversed bounds raise."""
     window = parse_window(start_text, stop_text, zone)
-    return window_filter(access_log(spark, tables_dir), window)
+    return with_other_arrivals(access_log(spark, tables_dir), in_window(window))
 
 
 def filter_time_window(spark: SparkSession, tables_dir: str, start_text: str = D.START_TEXT,
                        stop_text: str = D.STOP_TEXT, zone: str = D.ZONE) -> DataFrame:
     """Every access-log row of the window, all columns, repeats kept."""
-    return windowed_log(spark, tables_dir, start_text, stop_text, zone)
+    return window_filter(access_log(spark, tables_dir), parse_window(start_text, stop_text, zone))
 
 
 def parse_log_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
