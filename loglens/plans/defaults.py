@@ -22,3 +22,6 @@ STOP_MS = 1794700800000
 
 TOP_K = 20
 COUNT_BY_KEY_FIELD = "response"
+
+# The client that log lookups are for.
+CLIENT_IP = "203.0.113.77"

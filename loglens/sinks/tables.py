@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.session import claim, is_owned
+from loglens.session import claim, is_owned, new_output_area, output_path
 
 SNAPSHOT_COLUMNS = ("run_date", "dimension", "report_key", "counter")
 
@@ -54,3 +54,14 @@ SNAPSHOT_SCHEMA = "dimension string, report_key string, counter bigint, run_date
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The snapshot table read back with its columns in their usual order."""
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select(*SNAPSHOT_COLUMNS)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    What follows reads the table instead of computing ``df`` again, also after an
+    executor was lost.
+    """
+    path = output_path(new_output_area(df.sparkSession, label), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
