@@ -31,8 +31,12 @@ def pause_micros(max_pause_minutes: int) -> int:
 
 def visitor_hits(log: DataFrame) -> DataFrame:
     """``visitor, hit`` of each event with a client IP; ``hit`` sorts by time, then log_id."""
-    hits = keyed_hits(log, ["ts"], ["IP", "Request", "Agent", "SearchKeyWords"]).where(F.col("IP").isNotNull())
-    return hits.select(F.struct("IP", "Agent").alias("visitor"),
+    return visitor_hits_of(keyed_hits(log, ["ts"], ["IP", "Request", "Agent", "SearchKeyWords"]))
+
+
+def visitor_hits_of(hits: DataFrame) -> DataFrame:
+    """``visitor, hit`` of distinct events with their report keys."""
+    return hits.where(F.col("IP").isNotNull()).select(F.struct("IP", "Agent").alias("visitor"),
                        F.struct("ts", "log_id", "Request", "SearchKeyWords").alias("hit"))
 
 
