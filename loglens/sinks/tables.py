@@ -9,7 +9,11 @@ folders this process made (see :mod:`loglens.session`).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from loglens.session import claim, is_owned, new_output_area, output_path
 
@@ -65,3 +69,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = output_path(new_output_area(df.sparkSession, label), "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows known to the driver, none included, as a table that needs no Python workers."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1).select(F.explode(parsed).alias("row")).select("row.*")

@@ -20,7 +20,6 @@ Which hits are new is known from the stream's own state, which holds every ``log
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.operators.visits import (MAX_PAUSE_MINUTES, described, merged, pause_micros, slots, visitor_hits_of,
                                       with_start)
 from loglens.session import output_path
+from loglens.sinks.tables import small_rows
 from loglens.streaming.reports import first_copies, new_in_batch, report_keys_of, trigger
 
 _HIT = "struct<ts: timestamp, log_id: bigint, Request: string, SearchKeyWords: string>"
@@ -66,7 +66,7 @@ class VisitTable:
         """
         near = [p for p in parts if low is None or (p[1] <= high and low <= p[2])]
         if not near:
-            return self.spark.createDataFrame([], VISIT_SCHEMA)
+            return small_rows(self.spark, [], VISIT_SCHEMA)
         changes = self.spark.read.schema(CHANGE_SCHEMA).parquet(*[output_path(self.published, p[0]) for p in near])
         if low is not None:
             changes = changes.where((F.col("ended") >= F.timestamp_micros(F.lit(low)))
@@ -76,7 +76,7 @@ class VisitTable:
 
     def _open(self, part: str | None) -> DataFrame:
         if part is None:
-            return self.spark.createDataFrame([], VISIT_SCHEMA)
+            return small_rows(self.spark, [], VISIT_SCHEMA)
         return self.spark.read.schema(VISIT_SCHEMA).parquet(output_path(self.open, part))
 
     def add(self, hits: DataFrame, batch: int) -> None:
@@ -111,8 +111,9 @@ class VisitTable:
             pieces.unpersist()
         if covered[0] is not None:
             parts.append((attempt, *covered))
-        self.spark.createDataFrame([(clock, attempt, parts, batch)], COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append").parquet(self.commits)
+        named = [dict(zip(("attempt", "first", "last"), part, strict=True)) for part in parts]
+        record = {"clock": clock, "open": attempt, "parts": named, "batch": batch}
+        small_rows(self.spark, [record], COMMIT_SCHEMA).write.mode("append").parquet(self.commits)
 
     def closed_visits(self) -> DataFrame:
         """The published visits."""
