@@ -21,6 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest of them. The end is a star round each smallest node; the number of turns
     grows with the logarithm of the size. Links of a node to itself only name the node.
     """
+    links = stored(links, "given-links")  # read twice, computed once
     named = links.select("a").union(links.select("b")).distinct()
     links = stored(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")

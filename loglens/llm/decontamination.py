@@ -120,7 +120,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     count for words but not as items; repeated items count once. Repeated documents
     each give a row. ``text_key`` is Spark's xxhash64 of the text.
     """
-    items = stored(_item_prints(benchmark).distinct(), "item-prints")
+    items = stored(_item_prints(benchmark).drop("at").distinct(), "item-prints")  # a repeated one once
     wanted = HashFilter(items, "hash", bits=22)
     short = sorted(-row[0] for row in items.where("before < 0").select("before").distinct().collect())  # 12 at most
 

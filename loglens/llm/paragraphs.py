@@ -6,6 +6,8 @@ connected components. A passage can also be set into another line, at any word;
 texts are cut into pieces at places that the words around them decide, and pairs of
 neighbouring pieces that recur as they are count too. Overlapping and touching repeated
 lines and pairs make one passage; shorter ones, such as a common phrase, are left alone.
+The cuts nearest to a passage's ends depend on what stands around it. So a passage set
+into other sentences is found when it has over 50 words, a shorter one only at times.
 """
 
 from __future__ import annotations
@@ -128,14 +130,14 @@ def _units(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(read, schema)
 
 
-def _line_profiles(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, signature, shingles) of the given lines, from the texts."""
+def _line_profiles(docs: DataFrame, nodes: DataFrame, lines: DataFrame) -> DataFrame:
+    """(node, signature, shingles) of the given lines, from the texts and the bands of ``lines``."""
     wanted = HashFilter(nodes.select("node.unit"), "unit")
 
     def read(batches):
         hashes = WordHashes()
         for part in slices(batches, "text"):
-            units, signatures, sets = [], [], []
+            units, sets = [], []
             for text in byte_texts(part.column("text")):
                 words, lines = cut_text(text or b"", hashes)
                 if not len(words):
@@ -145,24 +147,48 @@ def _line_profiles(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                 if not len(ours):
                     continue
                 units += own[ours].tolist()
-                signatures += [row.tobytes() for row in line_signatures(words, lines)[ours]]
                 sets += [shingles(words[lines[k]:ends[k]], WORDS).tobytes() for k in ours]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(units, pa.int64()), pa.array(signatures, pa.binary()), pa.array(sets, pa.binary())],
-                ["unit", "signature", "shingles"])
-
-    rows = docs.where("doc_id is not null").select("text").mapInArrow(
-        read, "unit long, signature binary, shingles binary")
-    once = rows.groupBy("unit").agg(F.first("signature").alias("signature"), F.first("shingles").alias("shingles"))
-    return nodes.join(once, nodes["node.unit"] == once["unit"]).select("node", "signature", "shingles")
+                [pa.array(units, pa.int64()), pa.array(sets, pa.binary())], ["unit", "shingles"])
+
+    rows = docs.where("doc_id is not null").select("text").mapInArrow(read, "unit long, shingles binary")
+    once = rows.groupBy("unit").agg(F.first("shingles").alias("shingles"))
+    known = nodes.join(lines, "node").select("node", F.col("node.unit").alias("unit"), F.col("bands").alias("signature"))
+    return known.join(once, "unit").select("node", "signature", "shingles")
+
+
+def _joined(parts: list[tuple], min_words: int) -> list[tuple]:
+    """(start, end, firsts) of parts (start, end, first), in order, that overlap or touch."""
+    runs: list[list] = []
+    for start, end, first in parts:
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+            runs[-1][2].add(first)
+        else:
+            runs.append([start, end, {first}])
+    return [(start, end, sorted(firsts)) for start, end, firsts in runs if end - start >= min_words]
+
+
+def passages(parts: list[tuple], doc_id, min_words: int) -> list[tuple]:
+    """(start, end, firsts, removed) of a document's passages from its repeated parts, in order."""
+    earlier, found = _joined([p for p in parts if p[2] != doc_id], min_words), []
+    for start, end, _ in _joined(parts, min_words):
+        for a, b, firsts in earlier:
+            if start <= a and b <= end:
+                found += [(start, a, [doc_id], False)] if start < a else []
+                found.append((a, b, firsts, True))
+                start = b
+        found += [(start, end, [doc_id], False)] if start < end else []
+    return found
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that also stand in other documents.
 
     One row per passage: doc_id, start_word and n_words in the text's words, first_ids
-    (the smallest doc_ids that hold its parts), removed (true unless all its parts stand
-    here first). Null and empty texts and rows without a doc_id give none; repeated rows
+    (the smallest doc_ids that hold its parts), removed. Where ``min_words`` words in a row
+    stand in an earlier document already, they are a passage of their own and removed; what
+    stands here first is not. So one copy of each passage is left. Null and empty texts and rows without a doc_id give none; repeated rows
     of one doc_id are one document and repeat their passages.
     """
     units = _units(docs).groupBy("unit").agg(
@@ -170,7 +196,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Da
     classes = stored(units.where("first <> last or bands is not null").select(
         F.struct("first", "unit").alias("node"), "last", "bands"), "units")
     lines = classes.where("bands is not null").select("node", "bands")
-    links = link_classes(lines, lambda nodes: _line_profiles(docs, nodes), BANDS, ROWS, prune=False)
+    links = link_classes(lines, lambda nodes: _line_profiles(docs, nodes, lines), BANDS, ROWS, prune=False)
     labels = stored(connected_components(links), "labels")
     # A cluster whose lines all stand in one document repeats within it only.
     spread = stored(labels.join(classes, "node").groupBy("label").agg(
@@ -187,19 +213,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Da
         for part in slices(batches, "text"):
             found = []
             for k, text in enumerate(byte_texts(part.column("text"))):
-                row += 1
                 words, lines = cut_text(text or b"", hashes)
-                if not len(words):
-                    continue
-                for own, starts, ends in ((_run_hashes(words, lines), lines, np.append(lines[1:], len(words))),
-                                          piece_pairs(words)):
-                    found += [(k, row, int(own[i]), int(starts[i]), int(ends[i]))
-                              for i in np.flatnonzero(wanted.has(own))]
+                if len(words):
+                    pairs = piece_pairs(words)
+                    own = _run_hashes(words, lines), lines, np.append(lines[1:], len(words))
+                    found += [(np.full(len(x[0]), k), *x) for x in (own, pairs)]
             if found:
-                of, *columns = zip(*found, strict=True)
+                of, own, starts, ends = (np.concatenate(column) for column in zip(*found, strict=True))
+                at = np.flatnonzero(wanted.has(own))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(of)), *(pa.array(c, pa.int64()) for c in columns)],
-                    ["doc_id", "row", "unit", "start", "end"])
+                    [part.column("doc_id").take(pa.array(of[at])),
+                     *(pa.array(c[at]) for c in (of + row, own, starts, ends))], ["doc_id", "row", "unit", "start", "end"])
+            row += part.num_rows
 
     id_type = docs.schema["doc_id"].dataType
     schema = T.StructType([T.StructField("doc_id", id_type),
@@ -211,21 +236,16 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Da
     def merge(batches):
         for batch in batches:
             rows = []
+            ids = batch.column("doc_id").to_pylist()
             for k, parts in enumerate(batch.column("parts").to_pylist()):
-                runs: list[list] = []
-                for part in parts:
-                    if runs and part["start"] <= runs[-1][1]:
-                        runs[-1][1] = max(runs[-1][1], part["end"])
-                        runs[-1][2].add(part["first"])
-                    else:
-                        runs.append([part["start"], part["end"], {part["first"]}])
-                rows += [(k, a, b - a, sorted(first)) for a, b, first in runs if b - a >= min_words]
+                found = passages([(p["start"], p["end"], p["first"]) for p in parts], ids[k], min_words)
+                rows += [(k, start, end - start, first, removed) for start, end, first, removed in found]
             if rows:
-                of, starts, sizes, first = zip(*rows, strict=True)
+                of, starts, sizes, first, removed = zip(*rows, strict=True)
                 ids = batch.column("doc_id").take(pa.array(of))
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(first, pa.list_(ids.type)),
-                     pa.array([f != [i] for f, i in zip(first, ids.to_pylist(), strict=True)])],
+                     pa.array(removed)],
                     ["doc_id", "start_word", "n_words", "first_ids", "removed"])
 
     return parts.select("doc_id", "parts").mapInArrow(merge, T.StructType([

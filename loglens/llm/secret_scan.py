@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from math import erfc, sqrt
 
 import numpy as np
@@ -81,7 +82,9 @@ def random_runs(text: str) -> list[tuple[int, int]]:
         return []
     sizes = np.array([end - start for start, end in spans], float)
     chances = np.array([ordinary_chance(text[start:end]) for start, end in spans])
-    weighted = chances / (sizes / sizes.mean())
+    # One very long run must not weigh the others down, and a failed test stays failed.
+    weights = np.clip(sizes / np.median(sizes), 0.5, 2)
+    weighted = np.where(chances < 1, chances * weights.mean() / weights, np.inf)
     order = np.argsort(weighted, kind="stable")
     under = np.flatnonzero(weighted[order] <= FALSE_SHARE * np.arange(1, len(spans) + 1) / len(spans))
     last = int(under[-1]) + 1 if len(under) else 0
@@ -93,9 +96,16 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
-    found += [(start, 3, end) for start, end in random_runs(text)
-              if not any(a < end and start < b for a, _, b in known)]
+    known: list[list[int]] = []  # what the known forms cover, in order and without overlaps
+    for start, _, end in sorted(found):
+        if known and start <= known[-1][1]:
+            known[-1][1] = max(known[-1][1], end)
+        else:
+            known.append([start, end])
+    for start, end in random_runs(text):
+        at = bisect_left(known, [end]) - 1
+        if at < 0 or known[at][1] <= start:
+            found.append((start, 3, end))
     return sorted(found)
 
 
