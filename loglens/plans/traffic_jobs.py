@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import anomalies, audience, journeys, networks, response_sizes, templates, visits
+from loglens.operators import (anomalies, audience, journeys, networks, pseudonyms, response_sizes, templates,
+                               visits)
 from loglens.plans import defaults as D
 from loglens.session import new_output_area, output_path
 from loglens.sinks.client_store import arrange_by_client, cells_of_client
@@ -67,3 +68,13 @@ def client_log_lookup(spark: SparkSession, tables_dir: str, clientip: str = D.CL
         path = output_path(new_output_area(spark, "client-store"), "cells")
         arrange_by_client(log_cells(spark, tables_dir), path)
     return cells_of_client(spark, path, clientip)
+
+
+def pseudonymous_log(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """The log to share, with pseudonyms for client addresses.
+
+    Without ``secret``, that of the session's settings counts; where none is set, the
+    pseudonyms hold for this one result only.
+    """
+    return pseudonyms.pseudonymous_log(
+        access_log(spark, tables_dir), secret or pseudonyms.session_secret(spark))
