@@ -3,11 +3,11 @@
 The chance of a token is the chance of its class after the two tokens before it, times
 the chance of the token within its class. Classes are the end mark, the most frequent
 words, and groups of the other words by their last letters. A softmax over the classes
-takes its weights from hashed features: the last token, the one before it (a skip
-feature) and both together. Within a group, a word is chosen by a binary tree over the
-group's words: each fork starts at the odds of the words' counts and is moved by hashed
-features of the same contexts. Tasks train on their own texts; their changes are merged
-and sent out again, turn by turn, until every text was used once.
+takes its weights from hashed features: the last token, and the one before it (a skip
+feature). Within a group, a word is chosen by a binary tree over the group's words: each
+fork starts at the odds of the words' counts and is moved by hashed features of the last
+token and of the last two together. Tasks train on their own texts; their changes are
+merged and sent out again, turn by turn, until every text was used once.
 
 Texts are read once into *chunks*: their tokens as numbers into the chunk's own word
 list. Counts of words over the whole corpus come back to the chunks by a join.
@@ -16,16 +16,18 @@ list. Counts of words over the whole corpus come back to the chunks by a join.
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from math import log
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens.llm.common import WordHashes, byte_texts, documents, slices, stored
+from loglens.llm.common import byte_texts, documents, slices, stored
 
 CHUNK_BYTES = 8 << 20
 FREQUENT = 23
@@ -33,13 +35,16 @@ SUFFIX_CLASSES = 24
 CLASSES = 1 + FREQUENT + SUFFIX_CLASSES
 FEATURE_BITS = 13
 FEATURES = 1 << FEATURE_BITS
-TREE_DEPTH = 12
+TREE_DEPTH = 8
 TREE_BITS = 18
 BLOCK_VALUES = 24_576
 TURNS = 3
 RATE = 0.5
 TREE_RATE = 0.2
 BATCH = 4096
+#: The contexts (rows of ``_contexts``) that tell classes apart, and words within a class.
+CLASS_CONTEXTS = (0, 1)
+TREE_CONTEXTS = (0, 2)
 PRIOR = 0.1
 END = b""
 
@@ -47,9 +52,15 @@ END = b""
 def _chunks(docs: DataFrame, folds: int, held: int) -> DataFrame:
     """One row per chunk of texts: documents, token numbers, words and their training counts."""
 
+    def numbering():
+        words = defaultdict()
+        words.default_factory = words.__len__
+        words[END]  # the end mark is number 0
+        return words
+
     def read(batches):
         chunk = TaskContext.get().partitionId() << 32
-        doc_ids, held_out, lengths, ids, words, size = [], [], [], [], {END: 0}, 0
+        doc_ids, held_out, lengths, ids, words, size = [], [], [], [], numbering(), 0
 
         def row():
             numbers = np.concatenate(ids)
@@ -67,14 +78,14 @@ def _chunks(docs: DataFrame, folds: int, held: int) -> DataFrame:
                                           byte_texts(part.column("text")), strict=True):
                 tokens = (text or b"").lower().split()
                 tokens.append(END)
-                ids.append(np.array([words.setdefault(w, len(words)) for w in tokens], np.int64))
+                ids.append(np.fromiter(map(words.__getitem__, tokens), np.int64, len(tokens)))
                 doc_ids.append(doc_id)
                 held_out.append(fold == held)
                 lengths.append(len(tokens))
                 size += len(text or b"")
                 if size >= CHUNK_BYTES:
                     yield row()
-                    chunk, doc_ids, held_out, lengths, ids, words, size = chunk + 1, [], [], [], [], {END: 0}, 0
+                    chunk, doc_ids, held_out, lengths, ids, words, size = chunk + 1, [], [], [], [], numbering(), 0
         if doc_ids:
             yield row()
 
@@ -88,11 +99,18 @@ def _chunks(docs: DataFrame, folds: int, held: int) -> DataFrame:
     return docs.select("doc_id", fold.alias("fold"), "text").mapInArrow(read, schema)
 
 
-def _word_class(word: bytes, frequent: dict[bytes, int]) -> int:
-    """Class 0 for the end, one for each frequent word, the others by their last two bytes."""
-    if word == END:
-        return 0
-    return frequent.get(word) or 1 + FREQUENT + zlib.crc32(word[-2:]) % SUFFIX_CLASSES
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _word_classes(words: list[bytes], hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Class 0 for the end, one for each word of ``frequent`` (hashes), the others by their last two bytes."""
+    endings = {e: 1 + FREQUENT + zlib.crc32(e) % SUFFIX_CLASSES for e in {w[-2:] for w in words}}
+    classes = np.fromiter((endings[w[-2:]] for w in words), np.int64, len(words))
+    for k, value in enumerate(frequent):
+        classes[hashes == value] = k + 1
+    classes[hashes == _hashes([END])] = 0
+    return classes
 
 
 def _contexts(hashes: np.ndarray) -> np.ndarray:
@@ -105,8 +123,9 @@ def _contexts(hashes: np.ndarray) -> np.ndarray:
 
 
 def _features(contexts: np.ndarray) -> np.ndarray:
-    """Three feature rows for each token."""
-    return (contexts >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) + np.arange(3)[:, None] * FEATURES
+    """The feature rows of each token, one for each of ``CLASS_CONTEXTS``."""
+    kinds = np.arange(len(CLASS_CONTEXTS))[:, None]
+    return (contexts[CLASS_CONTEXTS, :] >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) + kinds * FEATURES
 
 
 class WordTree:
@@ -138,72 +157,81 @@ class WordTree:
         level = np.arange(self.depth)[:, None]
         code = leaves & (1 << self.depth) - 1
         nodes = leaves - code + (1 << level | code >> self.depth - level)
-        ways = (code >> self.depth - 1 - level & 1) * 2 - 1
-        mixed = contexts[:, None] ^ nodes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        mixed *= np.uint64(0xC2B2AE3D27D4EB4F)
-        rows = (mixed >> np.uint64(64 - TREE_BITS)).astype(np.int64) + (np.arange(3) << TREE_BITS)[:, None, None]
-        scores = self.odds[nodes] + weights[:, 0].take(rows).sum(0)
-        return rows, ways, np.clip(scores, -60, 60)
+        ways = ((code >> self.depth - 1 - level & 1) * 2 - 1).astype(np.float32)
+        scores, rows = self.odds.take(nodes), []
+        nodes = nodes.astype(np.uint32) * np.uint32(0x9E3779B1)
+        for k, context in enumerate(TREE_CONTEXTS):
+            mixed = (contexts[context] >> np.uint64(32)).astype(np.uint32) ^ nodes
+            mixed *= np.uint32(0x85EBCA6B)
+            rows.append((mixed >> np.uint32(32 - TREE_BITS)).astype(np.int64) + (k << TREE_BITS))
+            scores += weights[:, 0].take(rows[-1])
+        return rows, ways, np.clip(scores, -25, 25, out=scores)
 
     def log_chances(self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """Log chance of each token's leaf within its class."""
         _, ways, scores = self.forks(weights, leaves, contexts)
-        return -np.log1p(np.exp(-ways * scores)).sum(0)
+        return -np.log(np.multiply.reduce(1 + np.exp(-ways * scores), 0, np.float64))
 
     def train(self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray, used: np.ndarray) -> None:
         """Gradient steps over a chunk's tokens, in place; ``used`` counts each row's tokens."""
-        for start in range(0, len(leaves), BATCH):
-            rows, ways, scores = self.forks(weights, leaves[start:start + BATCH], contexts[:, start:start + BATCH])
-            slope = (ways / (1 + np.exp(ways * scores))).astype(np.float32)
-            np.add.at(used, rows.ravel(), np.float32(1))
-            np.add.at(weights[:, 0], rows.ravel(), (TREE_RATE * slope / np.sqrt(used.take(rows))).ravel())
+        for start in range(0, len(leaves), BATCH // 2):
+            part = slice(start, start + BATCH // 2)
+            rows, ways, scores = self.forks(weights, leaves[part], contexts[:, part])
+            steps = np.float32(TREE_RATE) * ways / (1 + np.exp(ways * scores))
+            for at in rows:
+                np.add.at(used, at.ravel(), np.float32(1))
+                np.add.at(weights[:, 0], at.ravel(), (steps / np.sqrt(used.take(at))).ravel())
 
 
 def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Summed weights of all classes after each token's features; kept small enough for exp."""
     scores = weights.take(features[0], 0)
-    scores += weights.take(features[1], 0)
-    scores += weights.take(features[2], 0)
+    for feature in features[1:]:
+        scores += weights.take(feature, 0)
     return np.clip(scores, -60, 60, out=scores)
 
 
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums over the classes. Not a matrix product, whose threads would wait for each other."""
+    return np.einsum("ij->i", values)
+
+
 def _log_chances(weights: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Log chance of each token's class."""
     scores = _scores(weights, features)
     own = scores[np.arange(len(classes)), classes]
-    return own - np.log(np.exp(scores, out=scores) @ np.ones(CLASSES, np.float32))
+    return own - np.log(_row_sums(np.exp(scores, out=scores)))
 
 
-def _chunk_tokens(row: dict, frequent: dict[bytes, int], hashes: WordHashes, tree: WordTree):
+def _chunk_tokens(row: dict, frequent: np.ndarray, tree: WordTree):
     """Token numbers, classes, leaves and contexts of a chunk; no context crosses a text's start."""
     numbers = np.frombuffer(row["ids"], "<u4")
-    classes = np.array([_word_class(w, frequent) for w in row["words"]])
-    values = hashes.of(row["words"])
+    values = _hashes(row["words"])
+    classes = _word_classes(row["words"], values, frequent)
     leaves = tree.leaves(classes, values)
     values[0] = 0
     return numbers, classes[numbers], leaves[numbers], _contexts(values[numbers])
 
 
 def _train(weights: np.ndarray, classes: np.ndarray, features: np.ndarray, used: np.ndarray) -> None:
-    """Gradient steps over a chunk's tokens, in place; ``used`` counts each row's tokens."""
+    """Gradient steps over a chunk's tokens, in place; ``used`` counts each row's tokens.
+
+    Two neighbouring weights are added as one complex number, which halves the additions.
+    """
+    pairs, places = weights.view(np.complex64).reshape(-1), np.arange(CLASSES // 2)
     for start in range(0, len(classes), BATCH):
         rows, own = features[:, start:start + BATCH], classes[start:start + BATCH]
         slope = _scores(weights, rows)
         np.exp(slope, out=slope)
-        slope *= (-1 / (slope @ np.ones(CLASSES, np.float32)))[:, None]
+        slope *= (-1 / _row_sums(slope))[:, None]
         slope[np.arange(len(own)), own] += 1
         for feature in rows:
-            order = np.argsort(feature, kind="stable")
-            first = np.flatnonzero(np.diff(feature[order], prepend=-1))
-            sizes = np.diff(first, append=len(order)).astype(np.float32)
-            at = feature[order][first]
-            upto = np.cumsum(slope.take(order, 0), 0)[np.append(first[1:], len(order)) - 1]
-            sums = np.diff(upto, axis=0, prepend=np.zeros((1, CLASSES), np.float32))
-            weights[at] += RATE * sums / np.sqrt(sizes + used[at] / 8)[:, None]
-            used[at] += sizes
+            np.add.at(used, feature, np.float32(1))
+            steps = slope * (np.float32(RATE) / np.sqrt(used.take(feature)))[:, None]
+            np.add.at(pairs, (feature[:, None] * len(places) + places).ravel(), steps.view(np.complex64).ravel())
 
 
-def _turn(chunks: DataFrame, tables: list[tuple[np.ndarray, np.ndarray]], frequent: dict[bytes, int],
+def _turn(chunks: DataFrame, tables: list[tuple[np.ndarray, np.ndarray]], frequent: np.ndarray,
           tree: WordTree) -> None:
     """Train on ``chunks`` in parallel and merge the changes, each row's by the tokens behind it.
 
@@ -215,11 +243,11 @@ def _turn(chunks: DataFrame, tables: list[tuple[np.ndarray, np.ndarray]], freque
         return [slice(b, b + size) for b in range(0, len(weights), size)]
 
     def work(rows):
-        hashes, any_ = WordHashes(), False
+        any_ = False
         own = [(weights.copy(), used.copy()) for weights, used in tables]
         for batch in rows:
             for row in batch.to_pylist():
-                _, classes, leaves, contexts = _chunk_tokens(row, frequent, hashes, tree)
+                _, classes, leaves, contexts = _chunk_tokens(row, frequent, tree)
                 train = np.repeat(~np.array(row["held_out"]), row["lengths"])
                 _train(own[0][0], classes[train], _features(contexts[:, train]), own[0][1])
                 train &= classes > FREQUENT
@@ -264,22 +292,20 @@ def score_texts(docs: DataFrame, folds: int = 10, held: int = 0) -> DataFrame:
     chunks = stored(_chunks(docs, folds, held), "chunks")
     entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "entry")).select(
         "chunk", "at", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n"))
-    same = Window.partitionBy("word")
-    counted = stored(entries.select(
-        "chunk", "at", "word", F.sum("n").over(same).alias("c"),
-        (F.min("chunk").over(same) == F.col("chunk")).alias("first")), "word-counts")
-    once = counted.where("first and c > 0")
+    counted = stored(entries.groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
+    once = counted.where("c > 0")
     top = once.where(F.length("word") > 0).orderBy(F.desc("c"), "word").limit(FREQUENT).select("word").collect()
-    frequent = {bytes(row["word"]): k + 1 for k, row in enumerate(top)}
+    frequent = _hashes([bytes(row["word"]) for row in top])
 
     leaves = CLASSES << TREE_DEPTH
 
     def add_up(batches):
-        hashes, tokens, words = WordHashes(), np.zeros(leaves), np.zeros(leaves)
+        tokens, words = np.zeros(leaves), np.zeros(leaves)
         for batch in batches:
             found = batch.column("word").to_pylist()
-            own = np.array([_word_class(w, frequent) for w in found], np.int64) << TREE_DEPTH
-            own |= (hashes.of(found) >> np.uint64(64 - TREE_DEPTH)).astype(np.int64)
+            hashes = _hashes(found)
+            own = _word_classes(found, hashes, frequent) << TREE_DEPTH
+            own |= (hashes >> np.uint64(64 - TREE_DEPTH)).astype(np.int64)
             tokens += np.bincount(own, batch.column("c").to_numpy(), leaves)
             words += np.bincount(own, minlength=leaves)
         there = np.flatnonzero(words)
@@ -294,20 +320,20 @@ def score_texts(docs: DataFrame, folds: int = 10, held: int = 0) -> DataFrame:
     tokens, words = (x.reshape(CLASSES, -1).sum(1) for x in (tokens, words))
     total, distinct = int(tokens.sum()), int(words.sum())
 
-    weights = np.zeros((3 * FEATURES, CLASSES), np.float32)
-    weights += np.log((tokens + 1) / (total + CLASSES)).astype(np.float32) / 3
-    forks = np.zeros((3 << TREE_BITS, 1), np.float32)
+    weights = np.zeros((len(CLASS_CONTEXTS) * FEATURES, CLASSES), np.float32)
+    weights += np.log((tokens + 1) / (total + CLASSES)).astype(np.float32) / len(CLASS_CONTEXTS)
+    forks = np.zeros((len(TREE_CONTEXTS) << TREE_BITS, 1), np.float32)
     tables = [(weights, np.zeros(len(weights), np.float32)), (forks, np.zeros(len(forks), np.float32))]
+    source = F.shiftright("chunk", 32)  # chunks cut by one task train together, so fewer changes are sent
     for turn in range(TURNS):
-        _turn(chunks.where(F.pmod(F.xxhash64("chunk"), F.lit(TURNS)) == turn), tables, frequent, tree)
+        _turn(chunks.where(source % TURNS == turn), tables, frequent, tree)
 
     names = ["held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(batches):
-        hashes = WordHashes()
         for batch in batches:
             for row in batch.to_pylist():
-                numbers, classes, leaves, contexts = _chunk_tokens(row, frequent, hashes, tree)
+                numbers, classes, leaves, contexts = _chunk_tokens(row, frequent, tree)
                 features = _features(contexts)
                 count = np.array(row["found"], np.float64)[numbers]
                 base = np.log10((count + PRIOR) / (total + PRIOR * (distinct + 1)))
@@ -328,7 +354,7 @@ def score_texts(docs: DataFrame, folds: int = 10, held: int = 0) -> DataFrame:
                      pa.array(np.full(len(lengths), total)), pa.array(sums[1]), pa.array(sums[2])],
                     ["doc_id", *names])
 
-    found = counted.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("at", "c"))).alias("found")).select(
+    found = entries.join(counted, "word").groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("at", "c"))).alias("found")).select(
         "chunk", F.col("found.c").alias("found"))
     kinds = [T.BooleanType(), *[T.LongType()] * 3, *[T.DoubleType()] * 2]
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
