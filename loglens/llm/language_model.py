@@ -39,8 +39,8 @@ TREE_DEPTH = 8
 TREE_BITS = 18
 BLOCK_VALUES = 24_576
 TURNS = 3
-RATE = 0.5
-TREE_RATE = 0.2
+RATE = 0.3
+TREE_RATE = 0.1
 BATCH = 4096
 #: The contexts (rows of ``_contexts``) that tell classes apart, and words within a class.
 CLASS_CONTEXTS = (0, 1)
@@ -226,8 +226,10 @@ def _train(weights: np.ndarray, classes: np.ndarray, features: np.ndarray, used:
         slope *= (-1 / _row_sums(slope))[:, None]
         slope[np.arange(len(own)), own] += 1
         for feature in rows:
+            before = used.take(feature)
             np.add.at(used, feature, np.float32(1))
-            steps = slope * (np.float32(RATE) / np.sqrt(used.take(feature)))[:, None]
+            weight = used.take(feature) - before * np.float32(7 / 8)  # tokens of earlier batches count an eighth
+            steps = slope * (np.float32(RATE) / np.sqrt(weight))[:, None]
             np.add.at(pairs, (feature[:, None] * len(places) + places).ravel(), steps.view(np.complex64).ravel())
 
 
