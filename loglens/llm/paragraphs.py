@@ -12,10 +12,12 @@ into other sentences is found when it has over 50 words, a shorter one only at t
 
 from __future__ import annotations
 
+from itertools import chain
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,8 @@ def bands_for(rows: int, recall: float, similarity: float) -> int:
 
 
 BANDS = bands_for(ROWS, RECALL, PERCENT / 100)
+#: A line's bands travel as whole numbers, four values in each, so Spark can aggregate them without sorting.
+PARTS = [f"bands{k}" for k in range(ceil(BANDS * ROWS / 4))]
 
 
 def _run_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -51,15 +55,22 @@ def _run_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return ((total ^ total >> np.uint64(29)) * MIX).astype(np.int64)
 
 
-def cut_text(text: bytes, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of a text, and the first word of each line."""
-    words, lines = [], []
-    for line in text.lower().split(b"\n"):
-        own = line.split()
-        if own:
-            lines.append(len(words))
-            words += own
-    return hashes.of(words), np.array(lines, np.int64)
+def cut_lines(text: bytes) -> list[list[bytes]]:
+    """The lower-case words of each line that has any."""
+    return [words for line in text.lower().split(b"\n") if (words := line.split())]
+
+
+def line_hashes(lines: list[list[bytes]]) -> np.ndarray:
+    """One hash for each line, of its words alone."""
+    return np.fromiter((xxhash.xxh3_64_intdigest(b" ".join(words)) for words in lines),
+                       np.uint64, len(lines)).astype(np.int64)
+
+
+def cut_text(text: bytes, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of a text, the first word of each line, and the lines' hashes."""
+    lines = cut_lines(text)
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    return hashes.of(list(chain.from_iterable(lines))), np.cumsum(sizes) - sizes, line_hashes(lines)
 
 
 def piece_starts(words: np.ndarray) -> np.ndarray:
@@ -106,30 +117,45 @@ def line_signatures(words: np.ndarray, lines: np.ndarray) -> np.ndarray:
 
 
 def _units(docs: DataFrame) -> DataFrame:
-    """(doc_id, unit, bands) of every line and pair of pieces; the latter have no bands."""
+    """(doc_id, unit, ``PARTS``) of every line and pair of pieces; the latter have no bands."""
 
     def read(batches):
         hashes = WordHashes()
         for part in slices(batches, "text", 1 << 20):
             texts = [cut_text(text or b"", hashes) for text in byte_texts(part.column("text"))]
-            words = np.concatenate([own for own, _ in texts])
+            words = np.concatenate([own for own, _, _ in texts])
             if not len(words):
                 continue
-            before = np.cumsum([0] + [len(own) for own, _ in texts])
-            lines = np.concatenate([starts + n for (_, starts), n in zip(texts, before, strict=False)])
-            pairs = [np.unique(piece_pairs(own)[0]) if len(own) else own.astype(np.int64) for own, _ in texts]
+            before = np.cumsum([0] + [len(own) for own, _, _ in texts])
+            lines = np.concatenate([starts + n for (_, starts, _), n in zip(texts, before, strict=False)])
+            pairs = [np.unique(piece_pairs(own)[0]) if len(own) else own.astype(np.int64) for own, _, _ in texts]
             of = np.repeat(np.tile(np.arange(len(texts)), 2),
-                           [len(starts) for _, starts in texts] + [len(own) for own in pairs])
-            bands = [row.tobytes() for row in line_signatures(words, lines)]
+                           [len(starts) for _, starts, _ in texts] + [len(own) for own in pairs])
+            bands = np.zeros((len(of), 4 * len(PARTS)), "<u2")
+            bands[:len(lines), :BANDS * ROWS] = line_signatures(words, lines)
+            bands = bands.view(">i8").astype(np.int64)
+            none = np.arange(len(of)) >= len(lines)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(of)), pa.array(np.concatenate([_run_hashes(words, lines), *pairs])),
-                 pa.array(bands + [None] * (len(of) - len(bands)), pa.binary())], ["doc_id", "unit", "bands"])
+                [part.column("doc_id").take(pa.array(of)), pa.array(np.concatenate([*(own for _, _, own in texts), *pairs])),
+                 *(pa.array(column, mask=none) for column in bands.T)], ["doc_id", "unit", *PARTS])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
-                           T.StructField("unit", T.LongType()), T.StructField("bands", T.BinaryType())])
+                           *(T.StructField(c, T.LongType()) for c in ("unit", *PARTS))])
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(read, schema)
 
 
+def repeated_units(docs: DataFrame) -> DataFrame:
+    """(node, last, bands) of every distinct line, and of the pairs of pieces that several documents hold.
+
+    A node is the smallest doc_id that holds the unit, and the unit; ``last`` is the largest.
+    """
+    units = _units(docs).groupBy("unit").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), *(F.max(c).alias(c) for c in PARTS))
+    bands = F.unhex(F.concat(*(F.lpad(F.hex(c), 16, "0") for c in PARTS)))
+    return units.where(f"first <> last or {PARTS[0]} is not null").select(
+        F.struct("first", "unit").alias("node"), "last", bands.alias("bands"))
+
+
 def _line_profiles(docs: DataFrame, nodes: DataFrame, lines: DataFrame) -> DataFrame:
     """(node, signature, shingles) of the given lines, from the texts and the bands of ``lines``."""
     wanted = HashFilter(nodes.select("node.unit"), "unit")
@@ -137,19 +163,11 @@ def _line_profiles(docs: DataFrame, nodes: DataFrame, lines: DataFrame) -> DataF
     def read(batches):
         hashes = WordHashes()
         for part in slices(batches, "text"):
-            units, sets = [], []
-            for text in byte_texts(part.column("text")):
-                words, lines = cut_text(text or b"", hashes)
-                if not len(words):
-                    continue
-                own, ends = _run_hashes(words, lines), np.append(lines[1:], len(words))
-                ours = np.flatnonzero(wanted.has(own))
-                if not len(ours):
-                    continue
-                units += own[ours].tolist()
-                sets += [shingles(words[lines[k]:ends[k]], WORDS).tobytes() for k in ours]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(units, pa.int64()), pa.array(sets, pa.binary())], ["unit", "shingles"])
+            lines = list(chain.from_iterable(cut_lines(text or b"") for text in byte_texts(part.column("text"))))
+            own = line_hashes(lines)
+            ours = np.flatnonzero(wanted.has(own))
+            sets = [shingles(hashes.of(lines[k]), WORDS).tobytes() for k in ours]
+            yield pa.RecordBatch.from_arrays([pa.array(own[ours]), pa.array(sets, pa.binary())], ["unit", "shingles"])
 
     rows = docs.where("doc_id is not null").select("text").mapInArrow(read, "unit long, shingles binary")
     once = rows.groupBy("unit").agg(F.first("shingles").alias("shingles"))
@@ -191,10 +209,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Da
     stands here first is not. So one copy of each passage is left. Null and empty texts and rows without a doc_id give none; repeated rows
     of one doc_id are one document and repeat their passages.
     """
-    units = _units(docs).groupBy("unit").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.first("bands", True).alias("bands"))
-    classes = stored(units.where("first <> last or bands is not null").select(
-        F.struct("first", "unit").alias("node"), "last", "bands"), "units")
+    classes = stored(repeated_units(docs), "units")
     lines = classes.where("bands is not null").select("node", "bands")
     links = link_classes(lines, lambda nodes: _line_profiles(docs, nodes, lines), BANDS, ROWS, prune=False)
     labels = stored(connected_components(links), "labels")
@@ -213,10 +228,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Da
         for part in slices(batches, "text"):
             found = []
             for k, text in enumerate(byte_texts(part.column("text"))):
-                words, lines = cut_text(text or b"", hashes)
+                words, lines, units = cut_text(text or b"", hashes)
                 if len(words):
                     pairs = piece_pairs(words)
-                    own = _run_hashes(words, lines), lines, np.append(lines[1:], len(words))
+                    own = units, lines, np.append(lines[1:], len(words))
                     found += [(np.full(len(x[0]), k), *x) for x in (own, pairs)]
             if found:
                 of, own, starts, ends = (np.concatenate(column) for column in zip(*found, strict=True))

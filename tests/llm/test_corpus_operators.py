@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 
 from loglens.llm import (common, decontamination, language_model, licenses, linking, near_duplicates, packing,
                          paragraphs, quality, rans, secret_scan, token_counts, token_files)
@@ -291,6 +292,16 @@ def test_passage_is_found_at_any_word(spark):
     assert {r.doc_id for r in paragraphs.repeated_passages(docs).collect()} == {0, 1, 2, 3}
 
 
+def test_units_are_aggregated_without_sorting(spark):
+    texts = [(1, "One line of words\nshort"), (2, "one  LINE of words\n\nother")]
+    units = paragraphs.repeated_units(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert "SortAggregate" not in units._jdf.queryExecution().executedPlan().toString()
+    words = np.array([xxhash.xxh3_64_intdigest(word) for word in b"one line of words".split()], np.uint64)
+    bands = linking.signature(common.shingles(words, 5), paragraphs.BANDS * paragraphs.ROWS).tobytes()
+    same, = units.where("node.first <> last and bands is not null").collect()
+    assert (same.node.first, same.last, bytes(same.bands)[:len(bands)]) == (1, 2, bands)
+
+
 def test_line_signatures_match_single_ones():
     words, lines = np.arange(1, 90, dtype=np.uint64) * common.MIX, np.array([0, 1, 3, 8, 12, 60])
     single = [linking.signature(common.shingles(words[a:b], 5), paragraphs.BANDS * paragraphs.ROWS)
